@@ -8,9 +8,12 @@ to change a parameter or to run on tables you already hold.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import affinity, approx, churn, customers, geography, products, quality, staff
+from cadenza.plans.workspace import work_dir
 from cadenza.sources.tables import read_store
 
 
@@ -248,3 +251,23 @@ def approx_top_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_order_value_quantiles(_store(spark, root))
+
+
+# Jobs that write: outputs go to the shared work folder (see cadenza.plans.workspace),
+# in a sub-folder keyed by the input location so that a rerun replaces them.
+def _run_key(root: str) -> str:
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def store_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the raw tables under ``root`` into the work folder; one row of counts per table."""
+    from cadenza.sources.ingest import store_ingest as ingest
+
+    return ingest(spark, root, work_dir(spark, "store_ingest", _run_key(root)))
+
+
+def sales_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write every report for the tables under ``root``; one manifest row per report."""
+    from cadenza.plans.report_run import sales_report_run as run
+
+    return run(spark, root, work_dir(spark, "sales_report_run", _run_key(root)))
