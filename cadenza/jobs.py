@@ -271,3 +271,32 @@ def sales_report_run(spark: SparkSession, root: str) -> DataFrame:
     from cadenza.plans.report_run import sales_report_run as run
 
     return run(spark, root, work_dir(spark, "sales_report_run", _run_key(root)))
+
+
+# Models and segments
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Churn probability per buyer; the model and held-out AUC go to the work folder."""
+    from cadenza.operators import models
+
+    return models.churn_prediction(_store(spark, root), work_dir(spark, "churn_prediction", _run_key(root)))
+
+
+def lifetime_value_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted 12-month spend per buyer; the model and held-out errors go to the work folder."""
+    from cadenza.operators import models
+
+    return models.lifetime_value_prediction(
+        _store(spark, root), work_dir(spark, "lifetime_value_prediction", _run_key(root))
+    )
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    from cadenza.operators import models
+
+    return models.customer_segments(_store(spark, root))
+
+
+def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    from cadenza.operators import models
+
+    return models.track_recommendations(_store(spark, root))
