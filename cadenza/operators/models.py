@@ -13,7 +13,7 @@ The held-out buyers are those whose ``customer_id`` is a multiple of
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml import Pipeline as _Stages
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -102,7 +102,7 @@ def churn_prediction(t: Store, model_dir: str, months: int = 6) -> DataFrame:
         .withColumn("churned", F.when(F.col("back").isNull(), 1).otherwise(0))
         .drop("back")
     )
-    stages = _Stages(stages=[
+    stages = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="churned", maxIter=100, regParam=0.001),
@@ -149,7 +149,7 @@ def lifetime_value_prediction(t: Store, model_dir: str, months: int = 12) -> Dat
         .withColumn("label", F.col("actual_spend").cast("double"))
         .withColumn("baseline", F.coalesce(F.col("baseline").cast("double"), F.lit(0.0)))
     )
-    stages = _Stages(stages=[
+    stages = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxDepth=4, maxIter=60,
                      stepSize=0.1, seed=7),
