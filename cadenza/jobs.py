@@ -300,3 +300,14 @@ def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
     from cadenza.operators import models
 
     return models.track_recommendations(_store(spark, root))
+
+
+# Trends and credits
+def monthly_sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    from cadenza.operators import trends
+
+    return trends.monthly_sales_trend(_store(spark, root))
+
+
+def composer_sales(spark: SparkSession, root: str) -> DataFrame:
+    return products.composer_sales(_store(spark, root))
