@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.columns import money, months_before
 from cadenza.plans.facts import basket_totals, distinct_lines
+from cadenza.plans.workspace import cut_lineage
 from cadenza.sources.tables import Store
 
 HOLDOUT_MODULUS = 5
@@ -235,20 +236,23 @@ def track_recommendations(t: Store, k: int = 10) -> DataFrame:
     (genre, rank), which is unique on the track side.
     Columns: customer_id, rank, track_id, track_name, score.
     """
-    bought = (
+    genres = t.track.where(F.col("genre_id").isNotNull()).select("track_id", "genre_id")
+    # Bought (buyer, genre, track) feeds popularity, preferences and the exclusion of
+    # bought tracks; it is written once to the checkpoint folder instead of being
+    # recomputed from the line table three times.
+    bought = cut_lineage(
         distinct_lines(t)
         .join(t.invoice.select("invoice_id", "customer_id"), "invoice_id")
         .select("customer_id", "track_id")
         .distinct()
+        .join(genres, "track_id")
     )
-    genres = t.track.where(F.col("genre_id").isNotNull()).select("track_id", "genre_id", F.col("name").alias("track_name"))
-    popularity = bought.groupBy("track_id").agg(F.count(F.lit(1)).alias("buyers"))
-    ranked = genres.join(popularity, "track_id").withColumn(
+    popularity = bought.groupBy("genre_id", "track_id").agg(F.count(F.lit(1)).alias("buyers"))
+    ranked = popularity.withColumn(
         "genre_rank",
         F.row_number().over(Window.partitionBy("genre_id").orderBy(F.desc("buyers"), F.asc("track_id"))),
     )
-    bought_g = bought.join(genres.select("track_id", "genre_id"), "track_id")
-    per_genre = bought_g.groupBy("customer_id", "genre_id").agg(F.count(F.lit(1)).alias("b"))
+    per_genre = bought.groupBy("customer_id", "genre_id").agg(F.count(F.lit(1)).alias("b"))
     weights = per_genre.withColumn(
         "weight", F.col("b") / F.sum("b").over(Window.partitionBy("customer_id"))
     )
@@ -258,12 +262,14 @@ def track_recommendations(t: Store, k: int = 10) -> DataFrame:
     )
     candidates = (
         wanted.join(ranked, ["genre_id", "genre_rank"])
-        .join(bought, ["customer_id", "track_id"], "left_anti")
+        .join(bought.select("customer_id", "track_id"), ["customer_id", "track_id"], "left_anti")
         .withColumn("score", F.col("weight") * F.col("buyers"))
     )
     w = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("track_id"))
+    names = t.track.select("track_id", F.col("name").alias("track_name"))
     return (
         candidates.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
+        .join(names, "track_id")
         .select("customer_id", F.col("rank").cast("int"), "track_id", "track_name", "score")
     )
