@@ -29,6 +29,9 @@ from cadenza.sources.tables import Store
 
 HOLDOUT_MODULUS = 5
 
+#: Ranks per block when a buyer's candidate ranks are expanded (track_recommendations).
+RANK_BLOCK = 16
+
 #: Feature columns of :func:`buyer_features`.
 FEATURES = [
     "invoices", "spend", "recency_days", "tenure_days", "invoices_90d", "invoices_180d", "invoices_365d",
@@ -232,8 +235,10 @@ def track_recommendations(t: Store, k: int = 10) -> DataFrame:
     Exact without scoring every (buyer, track) pair: within a genre the
     candidates are ordered by popularity alone, so a buyer who bought b
     tracks of genre g finds its best unbought ones among g's top k + b.
-    Each (buyer, genre) therefore expands to exactly k + b ranks, joined on
-    (genre, rank), which is unique on the track side.
+    Each (buyer, genre) therefore expands to the blocks of
+    :data:`RANK_BLOCK` ranks covering 1..k + b, joined on (genre, block) and
+    trimmed to rank k + b, so a buyer with very many purchases expands to
+    few rows, not one per rank.
     Columns: customer_id, rank, track_id, track_name, score.
     """
     genres = t.track.where(F.col("genre_id").isNotNull()).select("track_id", "genre_id")
@@ -251,17 +256,18 @@ def track_recommendations(t: Store, k: int = 10) -> DataFrame:
     ranked = popularity.withColumn(
         "genre_rank",
         F.row_number().over(Window.partitionBy("genre_id").orderBy(F.desc("buyers"), F.asc("track_id"))),
-    )
+    ).withColumn("rank_block", F.floor((F.col("genre_rank") - 1) / RANK_BLOCK))
     per_genre = bought.groupBy("customer_id", "genre_id").agg(F.count(F.lit(1)).alias("b"))
     weights = per_genre.withColumn(
         "weight", F.col("b") / F.sum("b").over(Window.partitionBy("customer_id"))
     )
     wanted = weights.select(
-        "customer_id", "genre_id", "weight",
-        F.explode(F.sequence(F.lit(1), F.col("b") + F.lit(k))).alias("genre_rank"),
+        "customer_id", "genre_id", "weight", "b",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("b") + F.lit(k) - 1) / RANK_BLOCK))).alias("rank_block"),
     )
     candidates = (
-        wanted.join(ranked, ["genre_id", "genre_rank"])
+        wanted.join(ranked, ["genre_id", "rank_block"])
+        .where(F.col("genre_rank") <= F.col("b") + F.lit(k))
         .join(bought.select("customer_id", "track_id"), ["customer_id", "track_id"], "left_anti")
         .withColumn("score", F.col("weight") * F.col("buyers"))
     )
