@@ -18,7 +18,7 @@ from cadenza.functions.columns import (
     months_before,
     round_ratio,
 )
-from cadenza.plans.facts import basket_totals, distinct_lines
+from cadenza.plans.facts import basket_totals, distinct_lines, revenue_measure
 from cadenza.sources.tables import Store
 
 LONG_TERM = "Long-Term Customers"
@@ -29,7 +29,7 @@ def _names(t: Store, alias: str = "full_name") -> DataFrame:
     return t.buyer.select("customer_id", full_name().alias(alias))
 
 
-def top_customers_per_country(t: Store, n: int = 5) -> DataFrame:
+def top_customers_per_country(t: Store, n: int = 5, revenue: str = "header") -> DataFrame:
     """Buyers ranked ``<= n`` by header revenue within each billing country, ties kept.
 
     The rank filter lets Spark keep only each task's top candidates per
@@ -42,7 +42,7 @@ def top_customers_per_country(t: Store, n: int = 5) -> DataFrame:
     )
     per_buyer = (
         lines.groupBy("billing_country", "customer_id")
-        .agg(money(F.sum("total")).alias("revenue"))
+        .agg(money(F.sum(revenue_measure(revenue))).alias("revenue"))
         .join(_names(t, "customer_name"), "customer_id")
     )
     w = Window.partitionBy("billing_country").orderBy(F.desc_nulls_last("revenue"))
@@ -53,7 +53,7 @@ def top_customers_per_country(t: Store, n: int = 5) -> DataFrame:
     )
 
 
-def top_track_per_customer(t: Store) -> DataFrame:
+def top_track_per_customer(t: Store, revenue: str = "header") -> DataFrame:
     """Header revenue and quantity of each buyer's top track(s), as first published.
 
     All tracks tied for a buyer's largest revenue are kept, then the rows
@@ -63,7 +63,7 @@ def top_track_per_customer(t: Store) -> DataFrame:
     lines = distinct_lines(t).join(t.invoice.select("invoice_id", "customer_id", "total"), "invoice_id")
     per_pair = (
         lines.groupBy("customer_id", "track_id")
-        .agg(money(F.sum("total")).alias("revenue"), F.sum("quantity").alias("total_quantity"))
+        .agg(money(F.sum(revenue_measure(revenue))).alias("revenue"), F.sum("quantity").alias("total_quantity"))
         .join(t.track.select("track_id"), "track_id", "left_semi")
         .join(_names(t), "customer_id")
     )

@@ -60,18 +60,6 @@ def market_lines(store: Store, market: str, *header_cols: str) -> DataFrame:
     return distinct_lines(store).join(header, "invoice_id")
 
 
-def header_revenue_by_track(lines: DataFrame, *keys: str) -> DataFrame:
-    """The header-revenue measure per track (and optional extra keys).
-
-    The measure adds an invoice's whole ``total`` once per line joined to
-    it, which overstates the revenue of multi-line invoices; it is kept
-    because the published reports use it.  Aggregating to track grain
-    before any catalogue join keeps the skewed ``track_id`` out of the
-    join's shuffle (partial aggregation collapses a hot track per task).
-    """
-    return lines.groupBy(*keys, "track_id").agg(F.sum("total").alias("revenue"))
-
-
 def line_revenue_by_track(lines: DataFrame, *keys: str) -> DataFrame:
     """Line revenue (``unit_price * quantity``) per track and optional keys."""
     return lines.groupBy(*keys, "track_id").agg(F.sum(line_amount()).alias("revenue"))
@@ -92,3 +80,27 @@ def track_catalogue(store: Store, with_album: bool = False, with_artist: bool =
     if with_genre:
         t = t.join(store.genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id")
     return t
+
+
+#: Revenue measures: "header" adds the invoice total once per joined line (the
+#: published reports' measure); "line" is true revenue, unit_price * quantity.
+REVENUE_MEASURES = ("header", "line")
+
+
+def revenue_measure(revenue: str):
+    """Per-line revenue column for a measure name (see :data:`REVENUE_MEASURES`)."""
+    if revenue == "header":
+        return F.col("total")
+    if revenue == "line":
+        return line_amount()
+    raise ValueError(f"revenue must be one of {REVENUE_MEASURES}, not {revenue!r}")
+
+
+def revenue_by_track(lines: DataFrame, revenue: str = "header", *keys: str) -> DataFrame:
+    """Per track (and optional keys): revenue under the chosen measure, as column ``revenue``.
+
+    Aggregating to track grain before any catalogue join keeps the skewed
+    ``track_id`` out of the join's shuffle: partial aggregation collapses a
+    best-selling track inside each task first.
+    """
+    return lines.groupBy(*keys, "track_id").agg(F.sum(revenue_measure(revenue)).alias("revenue"))

@@ -237,3 +237,20 @@ def test_clean_store_changes_only_fill_columns(spark):
     assert c.invoice is t.invoice and c.invoice_line is t.invoice_line
     assert {r["employee_id"]: r["reports_to"] for r in c.employee.collect()}[1] == 0
     assert len(EMPLOYEES) == c.employee.count()
+
+
+def test_line_revenue_measure(spark):
+    t = small_store(spark)
+    got = as_list(products.top_tracks(t, "USA", revenue="line").orderBy("rank"), "name", "total_revenue")
+    assert got == [("T1", m("4.00")), ("T2", m("4.00")), ("T4", m("4.00")), ("T3", m("3.00"))]
+    top = {(r["billing_country"], r["customer_name"]): r["revenue"]
+           for r in customers.top_customers_per_country(t, revenue="line").collect()}
+    assert top[("USA", "Ann Lee")] == m("13.00")
+    share = sum(r["percent_sales"] for r in products.genre_sales_share(t, revenue="line").collect())
+    assert abs(share - 100.0) < 1e-9
+
+
+def test_unknown_revenue_measure_is_rejected(spark):
+    import pytest
+    with pytest.raises(ValueError):
+        products.top_tracks(small_store(spark), revenue="gross")
