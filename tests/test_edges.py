@@ -254,3 +254,64 @@ def test_unknown_revenue_measure_is_rejected(spark):
     import pytest
     with pytest.raises(ValueError):
         products.top_tracks(small_store(spark), revenue="gross")
+
+
+def _buyers_and_invoices(n_buyers, amounts, country="USA"):
+    buyers = [{"customer_id": i, "first_name": f"F{i}", "last_name": f"L{i}", "country": country}
+              for i in range(1, n_buyers + 1)]
+    invoices = [{"invoice_id": i, "customer_id": i, "invoice_date": d("2020-01-01"), "billing_country": country,
+                 "total": m(a)} for i, a in enumerate(amounts, start=1)]
+    lines = [_line(i, i, 1, a) for i, a in enumerate(amounts, start=1)]
+    return buyers, invoices, lines
+
+
+def _line(line_id, invoice_id, track_id, price, quantity=1):
+    return {"invoice_line_id": line_id, "invoice_id": invoice_id, "track_id": track_id,
+            "unit_price": m(price), "quantity": quantity}
+
+
+def test_ties_at_rank_five_keep_every_buyer(spark):
+    buyers, invoices, lines = _buyers_and_invoices(7, ["9.00", "8.00", "7.00", "6.00", "5.00", "5.00", "1.00"])
+    t = small_store(spark, buyer=buyers, invoice=invoices, invoice_line=lines)
+    got = sorted(as_list(customers.top_customers_per_country(t), "customer_id", "rnk"))
+    assert got == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 5)]
+
+
+def test_genres_tied_for_first(spark):
+    # Two genres with equal USA revenue: both rank 1, the next rank skips to 3, and
+    # the best-selling genre of top_genre_artists is the lower genre id.
+    lines = [_line(1, 1, 1, "1.00"), _line(2, 1, 2, "1.00"), _line(3, 1, 4, "1.00")]
+    invoices = [{"invoice_id": 1, "customer_id": 1, "invoice_date": d("2020-01-01"), "billing_country": "USA",
+                 "total": m("3.00")}]
+    t = small_store(spark, invoice=invoices, invoice_line=lines)
+    ranks = dict(as_list(products.genre_sales_rank(t), "name", "rnk"))
+    assert ranks == {"Rock": 1, "Jazz": 1, "Folk": 1}
+    top = {r["genre_id"] for r in products.top_genre_artists(t).collect()}
+    assert top == {1}
+    dense = dict(as_list(products.country_genre_rank(t, market="Canada"), "genre_name", "genre_rank"))
+    assert set(dense) == {"Rock", "Jazz", "Folk"}
+    assert set(dense.values()) == {1}
+
+
+def test_null_billing_country_is_neither_home_nor_abroad(spark):
+    from tests.fixture import INVOICES
+    extra = [{"invoice_id": 7, "customer_id": 4, "invoice_date": d("2020-03-01"), "billing_country": None,
+              "total": m("50.00")}]
+    t = small_store(spark, extra_lines=[(30, 7, 4, "50.00", 1)], invoice=INVOICES + extra)
+    home_abroad = {r["name"]: (r["home_revenue"], r["abroad_revenue"]) for r in products.genre_market_comparison(t).collect()}
+    assert home_abroad["Folk"] == (m("4.00"), m("0.00"))
+    countries = {r["billing_country"] for r in products.country_genre_rank(t).collect()}
+    assert countries == {"Canada"}
+    by_country = dict(as_list(geography.revenue_by_country(t), "billing_country", "revenue"))
+    assert by_country[None] == m("50.00")
+
+
+def test_minutes_across_midnight_are_one_day_apart(spark):
+    buyers = [{"customer_id": 1, "first_name": "Ann", "last_name": "Lee", "country": "USA"}]
+    invoices = [
+        {"invoice_id": 1, "customer_id": 1, "invoice_date": d("2020-01-01 23:59:00"), "billing_country": "USA", "total": m("1.00")},
+        {"invoice_id": 2, "customer_id": 1, "invoice_date": d("2020-01-02 00:01:00"), "billing_country": "USA", "total": m("1.00")},
+    ]
+    t = small_store(spark, buyer=buyers, invoice=invoices)
+    assert as_list(customers.purchase_frequency(t), "avg_days_bet_purchases") == [(1,)]
+    assert as_list(customers.customer_lifetime_value(t), "tenure_days", "avg_days_bet_orders") == [(1, m("0.50"))]

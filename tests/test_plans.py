@@ -4,6 +4,7 @@ import pytest
 
 from cadenza import jobs
 from cadenza.operators import reference_sql_names
+from tests.compare import rows
 
 
 def plan(df) -> str:
@@ -43,6 +44,22 @@ def test_lines_shuffle_once_for_dedup_and_join(spark, data_dir):
     assert p.count("Exchange hashpartitioning") == 3
 
 
-def test_top_customers_uses_a_window_group_limit(spark, data_dir):
-    p = plan(jobs.top_customers_per_country(spark, f"{data_dir}/sf0.001"))
+@pytest.mark.parametrize("name", ["top_customers_per_country", "top_track_per_customer", "favourite_track",
+                                  "best_artists_per_genre"])
+def test_top_k_per_group_uses_a_window_group_limit(spark, data_dir, name):
+    p = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in p
+
+
+@pytest.mark.parametrize("name", ["track_pairs", "country_yearly_churn", "top_customers_per_country"])
+def test_shuffle_partition_count_changes_no_result(spark, data_dir, name):
+    root = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = rows(getattr(jobs, name)(spark, root).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = rows(getattr(jobs, name)(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
