@@ -1,11 +1,14 @@
 """Merging invoice lines that arrive in batches into a target table keyed by line id.
 
-The target is a Parquet table partitioned into ``buckets`` hash buckets of
-``invoice_line_id``.  Merging a batch rewrites only the buckets the batch
-touches (dynamic partition overwrite): rows of those buckets whose id is not
-in the batch are kept, and the batch's rows replace or add the rest.  The
-merged buckets are first written to a staging folder, because Spark cannot
-overwrite a table it is reading in the same job.
+The target is a Parquet table partitioned into blocks of consecutive
+``invoice_line_id`` values (``ids_per_block`` ids each).  Merging a batch
+rewrites only the blocks the batch touches (dynamic partition overwrite):
+rows of those blocks whose id is not in the batch are kept, and the batch's
+rows replace or add the rest.  Line ids are handed out in increasing order,
+so a batch of new lines touches only the newest blocks, and the cost of a
+merge follows the batch, not the size of the target.  The merged blocks are
+first written to a staging folder, because Spark cannot overwrite a table
+it is reading in the same job.
 
 A ledger of finished batches lives beside the target.  A batch is recorded
 only after its merge has been committed, so after a stop the caller simply
@@ -24,8 +27,9 @@ from pyspark.sql import functions as F
 from cadenza.sources.tables import SCHEMAS
 
 KEY = "invoice_line_id"
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+BLOCK = "id_block"
+#: Consecutive line ids per partition of the target.
+DEFAULT_IDS_PER_BLOCK = 1_000_000
 
 
 def _paths(target_root: str) -> tuple[str, str, str]:
@@ -49,7 +53,7 @@ def finished_batches(spark: SparkSession, target_root: str) -> set[str]:
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: str, target_root: str,
-                buckets: int = DEFAULT_BUCKETS) -> bool:
+                ids_per_block: int = DEFAULT_IDS_PER_BLOCK) -> bool:
     """Merge one batch of invoice lines into the target; False if it was merged before."""
     table, ledger, staging = _paths(target_root)
     if batch_id in finished_batches(spark, target_root):
@@ -58,25 +62,25 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: str, target_roo
     incoming = (
         batch.select(*cols)
         .dropDuplicates([KEY])
-        .withColumn(BUCKET, F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int"))
+        .withColumn(BLOCK, F.floor(F.col(KEY) / F.lit(ids_per_block)).cast("bigint"))
     )
     current = _read_or_none(spark, table)
     if current is None:
         merged = incoming
     else:
-        touched = incoming.select(BUCKET).distinct()
+        touched = incoming.select(BLOCK).distinct()
         kept = (
-            current.join(touched, BUCKET, "left_semi")
+            current.join(touched, BLOCK, "left_semi")
             .join(incoming.select(KEY), KEY, "left_anti")
-            .select(*cols, BUCKET)
+            .select(*cols, BLOCK)
         )
         merged = kept.unionByName(incoming)
     stage = f"{staging}/batch_id={batch_id}"
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+    merged.repartition(BLOCK).write.mode("overwrite").partitionBy(BLOCK).parquet(stage)
     (
         spark.read.parquet(stage).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET).parquet(table)
+        .partitionBy(BLOCK).parquet(table)
     )
     done = incoming.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(batch_id).alias("batch_id"), "rows")
     done.write.mode("append").parquet(ledger)
@@ -84,18 +88,18 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: str, target_roo
 
 
 def upsert_invoice_lines(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]], target_root: str,
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                         ids_per_block: int = DEFAULT_IDS_PER_BLOCK) -> DataFrame:
     """Merge ``(batch_id, lines)`` batches in order and return the target table.
 
     Re-delivered batches change nothing.  Columns of the result are those of
     ``invoice_line``, one row per distinct ``invoice_line_id``.
     """
     for batch_id, df in batches:
-        merge_batch(spark, df, str(batch_id), target_root, buckets)
+        merge_batch(spark, df, str(batch_id), target_root, ids_per_block)
     return read_target(spark, target_root)
 
 
 def read_target(spark: SparkSession, target_root: str) -> DataFrame:
-    """The merged lines, without the bucket column."""
+    """The merged lines, without the block column."""
     cols = [f.name for f in SCHEMAS["invoice_line"].fields]
     return spark.read.parquet(_paths(target_root)[0]).select(*cols)
