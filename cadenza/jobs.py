@@ -268,9 +268,9 @@ def store_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_report_run(spark: SparkSession, root: str) -> DataFrame:
     """Write every report for the tables under ``root``; one manifest row per report."""
-    from cadenza.plans.report_run import sales_report_run as run
+    from cadenza.plans.report_run import LAYOUT, sales_report_run as run
 
-    return run(spark, root, work_dir(spark, "sales_report_run", _run_key(root)))
+    return run(spark, root, work_dir(spark, "sales_report_run", LAYOUT, _run_key(root)))
 
 
 # Models and segments

@@ -2,15 +2,19 @@
 
 Layout under the output root::
 
-    clean/<table>.parquet        cleaned tables (see cadenza.sources.ingest)
-    reports/<report>/            one Parquet folder per report
-    manifest/                    one row per finished report: report_name, row_count
+    clean/<table>.parquet              cleaned tables (see cadenza.sources.ingest)
+    reports/<report>/                  one Parquet folder per report
+    manifest/report_name=<report>/     one row per finished report: row_count
 
-A report is added to the manifest only after its folder is written, so a
-run that stops part-way is resumed by calling it again: finished reports
+A report's manifest entry is written only after its folder is written, so
+a run that stops part-way is resumed by calling it again: finished reports
 are skipped and the rest are computed.  The cleaned tables are rewritten
 only while the manifest is still empty.
 
+Reports are independent Spark jobs, so several are submitted at once from a
+small pool of driver threads; every report and manifest entry has its own
+folder, so concurrent writes never share an output path.
+
 Reports run on the cleaned tables (whose lines are already de-duplicated,
 so no report repeats that shuffle), except the two profiles of the raw
 data -- missing values and repeated keys -- which by definition describe
@@ -20,6 +24,7 @@ the raw tables.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +90,10 @@ REPORTS: dict[str, Callable[[Store, str], DataFrame]] = {
     "support_rep_revenue": lambda t, m: staff.support_rep_revenue(t),
 }
 
+#: Version of the folder layout above; part of the default output location, so a
+#: run never resumes from folders written in an older layout.
+LAYOUT = "v2"
+
 #: Reports that describe the raw tables rather than the cleaned ones.
 RAW_REPORTS = frozenset({"missing_value_profile", "duplicate_report"})
 
@@ -108,9 +117,19 @@ def check_inputs(spark: SparkSession, raw_root: str) -> None:
         raise FileNotFoundError(f"input tables missing under {raw_root}: {', '.join(missing)}")
 
 
+def _run_one(spark: SparkSession, name: str, store: Store, market: str, out_root: str) -> None:
+    path = f"{out_root}/reports/{name}"
+    REPORTS[name](store, market).write.mode("overwrite").parquet(path)
+    count = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+    count.write.mode("overwrite").parquet(f"{out_root}/manifest/report_name={name}")
+
+
 def sales_report_run(spark: SparkSession, raw_root: str, out_root: str, market: str = "USA",
-                     reports: list[str] | None = None) -> DataFrame:
-    """Clean the store and write every report; returns the manifest (report_name, row_count)."""
+                     reports: list[str] | None = None, parallelism: int = 4) -> DataFrame:
+    """Clean the store and write every report; returns the manifest (report_name, row_count).
+
+    ``parallelism`` reports are computed at a time.
+    """
     check_inputs(spark, raw_root)
     out_root = out_root.rstrip("/")
     names = list(reports or REPORTS)
@@ -121,19 +140,14 @@ def sales_report_run(spark: SparkSession, raw_root: str, out_root: str, market:
         store_ingest(spark, raw_root, clean_root).collect()
     cleaned = read_store(spark, clean_root, lines_distinct=True)
     raw = read_store(spark, raw_root)
-    for name in names:
-        if name in done:
-            continue
-        store = raw if name in RAW_REPORTS else cleaned
-        path = f"{out_root}/reports/{name}"
-        REPORTS[name](store, market).write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        entry = written.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("report_name"), "row_count"
-        )
-        entry.write.mode("append").parquet(f"{out_root}/manifest")
+    todo = [n for n in names if n not in done]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [
+            pool.submit(_run_one, spark, n, raw if n in RAW_REPORTS else cleaned, market, out_root) for n in todo
+        ]
+        for f in futures:
+            f.result()
     result = spark.read.parquet(f"{out_root}/manifest")
-    # A report finished twice (a stop between its write and the next check) is listed once.
-    return result.groupBy("report_name").agg(F.max("row_count").alias("row_count")).where(
-        F.col("report_name").isin(names)
+    return result.where(F.col("report_name").isin(names)).select(
+        F.col("report_name").cast("string"), F.col("row_count").cast("bigint")
     )
