@@ -22,8 +22,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.columns import money, months_before
-from cadenza.plans.facts import basket_totals, distinct_lines
+from cadenza.functions.columns import line_amount, money, months_before
+from cadenza.plans.facts import distinct_lines
 from cadenza.plans.workspace import cut_lineage
 from cadenza.sources.tables import Store
 
@@ -64,12 +64,15 @@ def buyer_features(t: Store, cutoff: Column) -> DataFrame:
         F.sum(F.when(age < 180, F.col("total")).otherwise(0.0)).alias("spend_180d"),
         F.sum(F.when(age < 365, F.col("total")).otherwise(0.0)).alias("spend_365d"),
     )
-    baskets = basket_totals(distinct_lines(t)).join(inv.select("invoice_id", "customer_id"), "invoice_id")
-    units = distinct_lines(t).groupBy("invoice_id").agg(F.sum("quantity").alias("units"))
-    per_lines = baskets.join(units, "invoice_id").groupBy("customer_id").agg(
-        F.sum("items_per_invoice").alias("lines"),
+    baskets = distinct_lines(t).groupBy("invoice_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("quantity").alias("units"),
+        F.sum(line_amount()).alias("amount"),
+    )
+    per_lines = baskets.join(inv.select("invoice_id", "customer_id"), "invoice_id").groupBy("customer_id").agg(
+        F.sum("items").alias("lines"),
         F.sum("units").alias("units"),
-        F.sum(F.coalesce("invoice_total", F.lit(0))).alias("line_revenue"),
+        F.sum(F.coalesce("amount", F.lit(0))).alias("line_revenue"),
     )
     feats = per_buyer.join(per_lines, "customer_id", "left").withColumn(
         "avg_order_value", F.col("spend") / F.col("invoices")
@@ -100,7 +103,8 @@ def churn_prediction(t: Store, model_dir: str, months: int = 6) -> DataFrame:
     latest = t.invoice.agg(F.max("invoice_date")).scalar()
     cutoff = months_before(latest, months)
     later = t.invoice.where(F.col("invoice_date") > cutoff).select("customer_id").distinct().withColumn("back", F.lit(1))
-    data = (
+    # Fitting, scoring and evaluation all read the features: compute them once.
+    data = cut_lineage(
         _log_features(buyer_features(t, cutoff))
         .join(later, "customer_id", "left")
         .withColumn("churned", F.when(F.col("back").isNull(), 1).otherwise(0))
@@ -145,7 +149,8 @@ def lifetime_value_prediction(t: Store, model_dir: str, months: int = 12) -> Dat
     before = t.invoice.where((F.col("invoice_date") > base_start) & (F.col("invoice_date") <= cutoff)).groupBy(
         "customer_id"
     ).agg(F.sum("total").alias("baseline"))
-    data = (
+    # Fitting, scoring and evaluation all read the features: compute them once.
+    data = cut_lineage(
         buyer_features(t, cutoff)
         .join(after, "customer_id", "left")
         .join(before, "customer_id", "left")
