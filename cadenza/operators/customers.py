@@ -54,7 +54,7 @@ def top_customers_per_country(t: Store, n: int = 5, revenue: str = "header") ->
 
 
 def top_track_per_customer(t: Store, revenue: str = "header") -> DataFrame:
-    """Header revenue and quantity of each buyer's top track(s), as first published.
+    """Header revenue and quantity of each buyer's top track(s), as the standard report defines it.
 
     All tracks tied for a buyer's largest revenue are kept, then the rows
     are made distinct on (full_name, revenue, total_quantity), so tied
@@ -223,7 +223,7 @@ def tenure_label(threshold_days: int) -> Column:
 def tenure_segments(t: Store, threshold_days: int = 1100) -> DataFrame:
     """Long-term against short-term buyers: unweighted means of their basket metrics.
 
-    ``total_amount_spent`` is the mean per buyer, as first published.
+    ``total_amount_spent`` is the mean per buyer, as the standard report defines it.
     """
     m = customer_basket_metrics(t).withColumn("customer_classification", tenure_label(threshold_days))
     return m.groupBy("customer_classification").agg(

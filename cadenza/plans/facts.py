@@ -83,7 +83,7 @@ def track_catalogue(store: Store, with_album: bool = False, with_artist: bool =
 
 
 #: Revenue measures: "header" adds the invoice total once per joined line (the
-#: published reports' measure); "line" is true revenue, unit_price * quantity.
+#: measure of the store's standard reports); "line" is true revenue, unit_price * quantity.
 REVENUE_MEASURES = ("header", "line")
 
 

@@ -57,7 +57,7 @@ def test_revenue_totals_agree_across_levels(spark):
     assert len(set(totals)) == 1
 
 
-def test_top_customers_per_country_overcounts_as_published(spark):
+def test_top_customers_per_country_uses_header_measure(spark):
     t = small_store(spark)
     got = sorted(as_list(customers.top_customers_per_country(t), "billing_country", "customer_name", "revenue"))
     assert got == [("Canada", "Cy Roy", m("5.00")), ("USA", "Ann Lee", m("39.00")), ("USA", "Bo Kim", m("2.00"))]
