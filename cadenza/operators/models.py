@@ -203,9 +203,13 @@ def customer_segments(t: Store) -> DataFrame:
         money(F.coalesce(F.sum("total"), F.lit(0))).alias("monetary"),
     )
     q = [0.2, 0.4, 0.6, 0.8]
-    cuts_r = per.agg(F.percentile_approx("recency_days", q, 10_000)).scalar()
-    cuts_f = per.agg(F.percentile_approx("frequency", q, 10_000)).scalar()
-    cuts_m = per.agg(F.percentile_approx(F.col("monetary").cast("double"), q, 10_000)).scalar()
+    # One small aggregate yields all three sets of cut points.
+    cuts = per.agg(F.struct(
+        F.percentile_approx("recency_days", q, 10_000).alias("r"),
+        F.percentile_approx("frequency", q, 10_000).alias("f"),
+        F.percentile_approx(F.col("monetary").cast("double"), q, 10_000).alias("m"),
+    )).scalar()
+    cuts_r, cuts_f, cuts_m = cuts["r"], cuts["f"], cuts["m"]
     scored = per.select(
         "customer_id", "recency_days", "frequency", "monetary",
         _score(F.col("recency_days"), cuts_r, False).alias("r_score"),
