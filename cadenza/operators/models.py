@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.columns import line_amount, money, months_before
 from cadenza.plans.facts import distinct_lines
+from cadenza.plans.ranking import spread_row_number
 from cadenza.plans.workspace import cut_lineage
 from cadenza.sources.tables import Store
 
@@ -262,9 +263,10 @@ def track_recommendations(t: Store, k: int = 10) -> DataFrame:
         .join(genres, "track_id")
     )
     popularity = bought.groupBy("genre_id", "track_id").agg(F.count(F.lit(1)).alias("buyers"))
-    ranked = popularity.withColumn(
-        "genre_rank",
-        F.row_number().over(Window.partitionBy("genre_id").orderBy(F.desc("buyers"), F.asc("track_id"))),
+    # A genre can hold a large share of the catalogue: number its tracks with a
+    # range-partitioned sort rather than one window task per genre.
+    ranked = spread_row_number(
+        popularity, ["genre_id"], [F.desc("buyers"), F.asc("track_id")], "genre_rank"
     ).withColumn("rank_block", F.floor((F.col("genre_rank") - 1) / RANK_BLOCK))
     per_genre = bought.groupBy("customer_id", "genre_id").agg(F.count(F.lit(1)).alias("b"))
     weights = per_genre.withColumn(
