@@ -13,7 +13,7 @@ from cadenza.sources.tables import Store
 def monthly_sales_trend(t: Store) -> DataFrame:
     """Per calendar month with sales: line revenue, orders, distinct buyers and month-on-month change.
 
-    Lines are summed per invoice on their ``invoice_id`` partitioning, then
+    Lines are summed per invoice (partially, before the shuffle), then
     per (month, buyer), so the distinct-buyer count is a plain count of
     pre-aggregated rows.  ``revenue_change_pct`` compares with the previous
     month that had sales (NULL for the first, or when that month's revenue

@@ -1,13 +1,15 @@
 """Shared sub-plans over the sales fact (``invoice_line``) and its header.
 
-Every line-based analysis starts from :func:`distinct_lines`.  It removes
-rows loaded twice and, in the same shuffle, hash-partitions the lines by
-``invoice_id``.  Grouping or joining on ``invoice_id`` afterwards (baskets,
-the join to ``invoice``, the basket self-join of the affinity analyses)
-reuses that partitioning instead of shuffling the largest table again.
-``invoice_id`` is a safe partitioning key: a basket holds at most a few
-dozen lines, whereas ``track_id`` is heavily skewed (one best seller can
-hold a large share of all lines).
+Every line-based analysis starts from :func:`distinct_lines`, which removes
+rows loaded twice.  It de-duplicates with a partial aggregation before any
+shuffle: copies of one line collapse inside each scan task, so even a line
+repeated a very large number of times sends at most one copy per task over
+the network.  Grouping or joining on ``invoice_id`` afterwards shuffles the
+distinct lines once more; sums per invoice aggregate partially first, and a
+very large invoice in a join is split by adaptive execution's skew handling.
+``track_id`` is heavily skewed too (one best seller can hold a large share
+of all lines), so reports aggregate to track grain before joining the
+catalogue.
 """
 
 from __future__ import annotations
@@ -20,11 +22,15 @@ from cadenza.sources.tables import Store
 
 
 def distinct_lines(store: Store) -> DataFrame:
-    """Invoice lines with identical rows kept once, partitioned by ``invoice_id``."""
+    """Invoice lines with identical rows kept once.
+
+    Planned as a hash aggregate on all columns, partial before the shuffle,
+    so repeated rows are dropped where they are read.
+    """
     lines = store.invoice_line
     if store.lines_distinct:
         return lines
-    return lines.repartition("invoice_id").dropDuplicates()
+    return lines.dropDuplicates()
 
 
 def basket_totals(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Physical plans: no cartesian products or Python evaluation, filters at the scan, shared partitioning."""
 
+import re
+
 import pytest
 
 from cadenza import jobs
@@ -31,17 +33,35 @@ def test_market_filter_reaches_the_scan(spark, data_dir):
     assert "TakeOrderedAndProject" in p
 
 
-def test_lines_shuffle_once_for_dedup_and_join(spark, data_dir):
+def _ancestors(plan_text: str, marker: str) -> list[str]:
+    """Operators above the first line containing ``marker``, nearest first."""
+    lines = plan_text.splitlines()
+    at = next(i for i, line in enumerate(lines) if marker in line)
+
+    def indent(line):
+        return len(line) - len(line.lstrip(" :+-"))
+
+    found, level = [], indent(lines[at])
+    for line in reversed(lines[:at]):
+        if indent(line) < level:
+            found.append(re.sub(r"^\*\(\d+\) ", "", line.strip(" :+-")))
+            level = indent(line)
+    return found
+
+
+@pytest.mark.parametrize("name", ["revenue_by_country", "track_pairs", "customer_basket_metrics"])
+def test_repeated_lines_collapse_before_the_first_shuffle(spark, data_dir, name):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        p = plan(jobs.revenue_by_country(spark, f"{data_dir}/sf0.001"))
+        p = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # lines by invoice_id (shared by de-duplication, basket sums and the join), invoices by
-    # invoice_id, and the final grouping: three exchanges in all.
-    assert p.count("Exchange hashpartitioning") == 3
+    above_scan = _ancestors(p, "FileScan parquet [invoice_line_id")
+    first_exchange = next(i for i, op in enumerate(above_scan) if op.startswith("Exchange"))
+    below = above_scan[:first_exchange]
+    # Copies of a line are dropped by a partial aggregate inside the scan task, so a
+    # line repeated many times never sends its copies to one task.
+    assert any(op.startswith("HashAggregate") and "invoice_line_id" in op for op in below), above_scan
 
 
 @pytest.mark.parametrize("name", ["top_customers_per_country", "top_track_per_customer", "favourite_track",
