@@ -311,3 +311,9 @@ def monthly_sales_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def composer_sales(spark: SparkSession, root: str) -> DataFrame:
     return products.composer_sales(_store(spark, root))
+
+
+def media_type_sales(spark: SparkSession, root: str) -> DataFrame:
+    from cadenza.operators import trends
+
+    return trends.media_type_sales(_store(spark, root))

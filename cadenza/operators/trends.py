@@ -1,11 +1,12 @@
-"""Sales over time: monthly revenue, orders and buyers with the change from the month before."""
+"""Sales over time: monthly revenue, orders and buyers with the change from the month before,
+and the yearly revenue of each media type (format)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.columns import money, ratio
+from cadenza.functions.columns import line_amount, money, ratio
 from cadenza.plans.facts import basket_totals, distinct_lines
 from cadenza.sources.tables import Store
 
@@ -42,3 +43,39 @@ def monthly_sales_trend(t: Store) -> DataFrame:
         money(prev).alias("previous_revenue"),
         (ratio(F.col("revenue") - prev, prev) * 100).alias("revenue_change_pct"),
     )
+
+
+def media_type_sales(t: Store) -> DataFrame:
+    """Per media type and calendar year: line revenue, units, lines and share of the year's revenue.
+
+    Follows the move between formats (compressed files, protected files,
+    video, ...).  Lines need a known invoice and track; the media type is
+    the track's ``media_type_id``.  Lines are aggregated to (track, year)
+    before the catalogue join, so a best-selling track collapses inside
+    each task, and the share is a window over the small per-type result.
+    ``revenue_share_pct`` is 100 * revenue / all media types' revenue that
+    year (NULL when that is 0 or NULL).
+    Columns: media_type_id, year, revenue, units, lines, revenue_share_pct.
+    """
+    lines = distinct_lines(t).join(
+        t.invoice.select("invoice_id", F.year("invoice_date").alias("year")), "invoice_id"
+    )
+    per_track = lines.groupBy("year", "track_id").agg(
+        F.sum(line_amount()).alias("revenue"),
+        F.sum("quantity").alias("units"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    per_type = (
+        per_track.join(t.track.select("track_id", "media_type_id"), "track_id")
+        .groupBy("media_type_id", "year")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.sum("lines").alias("lines"))
+    )
+    year_total = F.sum("revenue").over(Window.partitionBy("year"))
+    return per_type.select(
+        "media_type_id",
+        F.col("year").cast("int"),
+        money("revenue").alias("revenue"),
+        F.col("units").cast("bigint"),
+        F.col("lines").cast("bigint"),
+        (ratio("revenue", year_total) * 100).alias("revenue_share_pct"),
+    )
