@@ -1,5 +1,6 @@
 """Restart-safety of the streaming jobs and of the batch line merge, on small rows built here."""
 
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -99,3 +100,81 @@ def test_merge_rewrites_only_touched_blocks(spark, scratch):
     out = upsert_invoice_lines(spark, [("b", newer)], scratch, ids_per_block=10)
     assert {b: os.path.getmtime(f"{table}/id_block={b}") for b in range(3)} == {b: stamp[b] for b in range(3)}
     assert out.count() == 45 and out.where("track_id = 2").count() == 10
+
+
+def _log_batch(spark, table, batch_id, rows):
+    df = spark.createDataFrame(rows, "k long, units long, tag string")
+    df.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+
+def _newest_by_brute_force(batches):
+    newest = {}
+    for batch_id in sorted(batches):
+        for k, units, tag in batches[batch_id]:
+            newest[k] = (units, tag)
+    return newest
+
+
+def test_compacted_running_table_reads_like_the_whole_log(spark, scratch):
+    from cadenza.streaming.running import compact_running, read_running
+
+    table = f"{scratch}/running"
+    batches = {
+        0: [(1, 1, "a"), (2, 5, "a"), (None, 7, "a")],  # a NULL key is a key of its own
+        1: [(1, 3, "b"), (3, 1, None)],
+        2: [(2, 6, "c"), (None, 8, "c")],
+        3: [(4, 2, "d"), (1, 4, "d")],
+    }
+
+    def read():
+        return {r["k"]: (r["units"], r["tag"]) for r in read_running(spark, table, ["k"]).collect()}
+
+    for b in (0, 1):
+        _log_batch(spark, table, b, batches[b])
+    compact_running(spark, table, ["k"], upto=1)
+    compact_running(spark, table, ["k"], upto=1)  # a retried batch: nothing changes
+    assert read() == _newest_by_brute_force({b: batches[b] for b in (0, 1)})
+    for b in (2, 3):
+        _log_batch(spark, table, b, batches[b])
+    assert read() == _newest_by_brute_force(batches)
+    compact_running(spark, table, ["k"], upto=3)
+    assert read() == _newest_by_brute_force(batches)
+    assert sorted(r["upto"] for r in spark.read.parquet(f"{table}.snapshots/done").collect()) == [1, 3]
+
+
+def test_compacted_read_skips_batches_before_the_snapshot(spark, scratch):
+    from cadenza.streaming.running import compact_running, read_running
+
+    table = f"{scratch}/running"
+    _log_batch(spark, table, 0, [(1, 1, "a")])
+    _log_batch(spark, table, 1, [(1, 2, "b")])
+    compact_running(spark, table, ["k"], upto=1)
+    _log_batch(spark, table, 2, [(2, 9, "c")])
+    plan = read_running(spark, table, ["k"])._jdf.queryExecution().executedPlan().toString()
+    # The log is pruned to the batches after the snapshot, which is read in their place.
+    assert re.search(r"PartitionFilters: \[[^\]]*\(batch_id#\d+ > 1\)", plan)
+    assert "running.snapshots/upto=1" in plan
+
+
+def test_stream_compacting_every_batch_resumes_exactly(spark, scratch):
+    from cadenza.streaming.running import file_stream, read_running, run_running_aggregate
+
+    landing, table, progress = f"{scratch}/landing", f"{scratch}/by_track", f"{scratch}/_progress"
+
+    def run():
+        per_track = (
+            file_stream(spark, landing, SCHEMAS["invoice_line"])
+            .dropDuplicates(["invoice_line_id"])
+            .groupBy("track_id")
+            .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines"))
+        )
+        run_running_aggregate(per_track, table, progress, keys=["track_id"], compact_every=1)
+        return {r["track_id"]: (r["units"], r["lines"]) for r in read_running(spark, table, ["track_id"]).collect()}
+
+    _drop(spark, LINE_ROWS[:4], landing)
+    run()
+    _drop(spark, LINE_ROWS[4:], landing)
+    _drop(spark, LINE_ROWS[:2], landing)  # delivered again
+    got = run()
+    assert got == {1: (4, 3), 2: (3, 3), 3: (2, 2), 4: (1, 1)}
+    assert spark.read.parquet(f"{table}.snapshots/done").count() >= 2
