@@ -206,6 +206,10 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return churn.customer_retention(_store(spark, root))
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return churn.cohort_retention(_store(spark, root))
+
+
 def segment_churn_risk(spark: SparkSession, root: str) -> DataFrame:
     return churn.segment_churn_risk(_store(spark, root))
 

@@ -315,3 +315,26 @@ def test_minutes_across_midnight_are_one_day_apart(spark):
     t = small_store(spark, buyer=buyers, invoice=invoices)
     assert as_list(customers.purchase_frequency(t), "avg_days_bet_purchases") == [(1,)]
     assert as_list(customers.customer_lifetime_value(t), "tenure_days", "avg_days_bet_orders") == [(1, m("0.50"))]
+
+
+def test_cohort_retention_counts_calendar_months_from_the_first_purchase(spark):
+    def inv(i, c, when):
+        return {"invoice_id": i, "customer_id": c, "invoice_date": d(when), "billing_city": "X",
+                "billing_country": "USA", "total": m("1.00")}
+
+    invoices = [
+        inv(1, 1, "2019-12-31 23:59:00"), inv(2, 1, "2019-12-01"),  # two purchases in the cohort month
+        inv(3, 1, "2020-01-01"),  # the next calendar month, though only a minute later
+        inv(4, 1, "2020-03-15"),
+        inv(5, 2, "2019-12-10"),
+        inv(6, 3, "2020-01-20"), inv(7, 3, "2020-02-01"),
+        inv(8, None, "2019-12-05"),  # no buyer: left out
+    ]
+    t = small_store(spark, invoice=invoices)
+    got = sorted(as_list(churn.cohort_retention(t), "cohort_month", "months_since", "active_buyers", "cohort_size"))
+    assert [(str(a), b, c, e) for a, b, c, e in got] == [
+        ("2019-12-01", 0, 2, 2), ("2019-12-01", 1, 1, 2), ("2019-12-01", 3, 1, 2),
+        ("2020-01-01", 0, 1, 1), ("2020-01-01", 1, 1, 1),
+    ]
+    rates = {(str(r["cohort_month"]), r["months_since"]): r["retention_rate"] for r in churn.cohort_retention(t).collect()}
+    assert rates[("2019-12-01", 1)] == 0.5 and rates[("2020-01-01", 1)] == 1.0
