@@ -321,3 +321,9 @@ def media_type_sales(spark: SparkSession, root: str) -> DataFrame:
     from cadenza.operators import trends
 
     return trends.media_type_sales(_store(spark, root))
+
+
+def genre_yearly_trend(spark: SparkSession, root: str) -> DataFrame:
+    from cadenza.operators import trends
+
+    return trends.genre_yearly_trend(_store(spark, root))

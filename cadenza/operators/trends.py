@@ -1,5 +1,5 @@
 """Sales over time: monthly revenue, orders and buyers with the change from the month before,
-and the yearly revenue of each media type (format)."""
+the yearly revenue of each media type (format), and each genre's yearly revenue, share and rank."""
 
 from __future__ import annotations
 
@@ -79,3 +79,49 @@ def media_type_sales(t: Store) -> DataFrame:
         F.col("lines").cast("bigint"),
         (ratio("revenue", year_total) * 100).alias("revenue_share_pct"),
     )
+
+
+def genre_yearly_trend(t: Store) -> DataFrame:
+    """Per genre and calendar year: line revenue, units, share and rank in that year, and change.
+
+    Shows how genre preferences move over time.  Lines need a known invoice
+    and a track with a known genre.  Lines are aggregated to (year, track)
+    first, so a best-selling track collapses inside each task before the
+    catalogue join; the shares, ranks and year-on-year changes are windows
+    over the small per-(genre, year) result.  ``year_rank`` ranks genres by
+    revenue within the year (1 = best, ties share a rank, NULL revenue
+    last).  ``previous_revenue`` is the genre's revenue in its previous
+    year with sales; ``revenue_change_pct`` is NULL when that is missing, 0
+    or NULL.
+    Columns: genre_id, genre_name, year, revenue, units, revenue_share_pct,
+    year_rank, previous_revenue, revenue_change_pct.
+    """
+    lines = distinct_lines(t).join(
+        t.invoice.select("invoice_id", F.year("invoice_date").alias("year")), "invoice_id"
+    )
+    per_track = lines.groupBy("year", "track_id").agg(
+        F.sum(line_amount()).alias("revenue"),
+        F.sum("quantity").alias("units"),
+    )
+    genres = t.track.select("track_id", "genre_id").join(
+        t.genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id"
+    )
+    per_genre = (
+        per_track.join(genres, "track_id")
+        .groupBy("genre_id", "genre_name", "year")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
+    )
+    year_total = F.sum("revenue").over(Window.partitionBy("year"))
+    year_rank = F.rank().over(Window.partitionBy("year").orderBy(F.desc_nulls_last("revenue")))
+    prev = F.lag("revenue").over(Window.partitionBy("genre_id", "genre_name").orderBy("year"))
+    return per_genre.select(
+        "genre_id",
+        "genre_name",
+        F.col("year").cast("int"),
+        money("revenue").alias("revenue"),
+        F.col("units").cast("bigint"),
+        (ratio("revenue", year_total) * 100).alias("revenue_share_pct"),
+        year_rank.cast("int").alias("year_rank"),
+        money(prev).alias("previous_revenue"),
+        (ratio(F.col("revenue") - prev, prev) * 100).alias("revenue_change_pct"),
+    )

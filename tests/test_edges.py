@@ -338,3 +338,22 @@ def test_cohort_retention_counts_calendar_months_from_the_first_purchase(spark):
     ]
     rates = {(str(r["cohort_month"]), r["months_since"]): r["retention_rate"] for r in churn.cohort_retention(t).collect()}
     assert rates[("2019-12-01", 1)] == 0.5 and rates[("2020-01-01", 1)] == 1.0
+
+
+def test_genre_yearly_trend_shares_ties_and_gap_years(spark):
+    # A copy of line 1 counts once; a line of a track missing from the catalogue drops out.
+    t = small_store(spark, extra_lines=[(1, 1, 1, "1.00", 1), (10, 2, 99, "5.00", 1)])
+    from cadenza.operators import trends
+
+    got = {(r["genre_name"], r["year"]): r for r in trends.genre_yearly_trend(t).collect()}
+    assert sorted(got) == [("Folk", 2020), ("Jazz", 2017), ("Jazz", 2020), ("Rock", 2017), ("Rock", 2020)]
+    rock17, rock20, folk20, jazz20 = got[("Rock", 2017)], got[("Rock", 2020)], got[("Folk", 2020)], got[("Jazz", 2020)]
+    assert (rock17["revenue"], rock17["units"], rock17["year_rank"]) == (Decimal("6.00"), 4, 1)
+    assert abs(rock17["revenue_share_pct"] - 60.0) < 1e-9 and rock17["previous_revenue"] is None
+    # Rock and Folk tie in 2020; Jazz ranks third, not second.
+    assert (rock20["year_rank"], folk20["year_rank"], jazz20["year_rank"]) == (1, 1, 3)
+    # The change compares with the genre's previous year with sales, across the empty years between.
+    assert rock20["previous_revenue"] == Decimal("6.00")
+    assert abs(rock20["revenue_change_pct"] - (4 - 6) / 6 * 100) < 1e-9
+    assert abs(jazz20["revenue_change_pct"] + 50.0) < 1e-9
+    assert folk20["previous_revenue"] is None and folk20["revenue_change_pct"] is None
