@@ -124,6 +124,10 @@ def revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
     return geography.revenue_by_city(_store(spark, root))
 
 
+def country_preferred_genres(spark: SparkSession, root: str) -> DataFrame:
+    return geography.country_preferred_genres(_store(spark, root))
+
+
 def country_risk_profile(spark: SparkSession, root: str) -> DataFrame:
     return geography.country_risk_profile(_store(spark, root))
 

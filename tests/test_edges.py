@@ -357,3 +357,20 @@ def test_genre_yearly_trend_shares_ties_and_gap_years(spark):
     assert abs(rock20["revenue_change_pct"] - (4 - 6) / 6 * 100) < 1e-9
     assert abs(jazz20["revenue_change_pct"] + 50.0) < 1e-9
     assert folk20["previous_revenue"] is None and folk20["revenue_change_pct"] is None
+
+
+def test_country_preferred_genres_counts_each_buyer_once(spark):
+    extra_invoice = {"invoice_id": 6, "customer_id": 9, "invoice_date": d("2020-01-01"), "billing_city": "X",
+                     "billing_country": "USA", "total": m("9.00")}  # buyer 9 is not in the buyer table
+    lines = [
+        (10, 4, 4, "5.00", 1), (11, 5, 2, "3.00", 1),  # buyer 3: Jazz 5.00 ties Folk 5.00, Jazz has the lower id
+        (12, 3, 2, None, 1),  # buyer 2: a NULL price counts as 0
+        (13, 3, 99, "50.00", 1),  # a track missing from the catalogue drops out
+        (14, 3, 4, "3.00", 1),  # buyer 2: Folk 3.00 beats Rock 2.00
+        (15, 6, 1, "9.00", 1),
+    ]
+    t = small_store(spark, extra_lines=lines, invoice=INVOICES + [extra_invoice])
+    got = sorted(as_list(geography.country_preferred_genres(t), "country", "genre_name", "buyers", "buyer_share",
+                         "country_rank"))
+    # Buyer 4 (Canada) never bought, so has no favourite and is not counted.
+    assert got == [("Canada", "Jazz", 1, 1.0, 1), ("USA", "Folk", 1, 0.5, 1), ("USA", "Rock", 1, 0.5, 1)]
