@@ -178,3 +178,23 @@ def test_stream_compacting_every_batch_resumes_exactly(spark, scratch):
     got = run()
     assert got == {1: (4, 3), 2: (3, 3), 3: (2, 2), 4: (1, 1)}
     assert spark.read.parquet(f"{table}.snapshots/done").count() >= 2
+
+
+def test_random_compactions_match_the_whole_log(spark):
+    import random
+    import tempfile
+
+    from cadenza.streaming.running import compact_running, read_running
+
+    for seed in (1, 2):
+        rng = random.Random(seed)
+        table = f"{tempfile.mkdtemp(prefix='cadenza-run-')}/running"
+        batches = {}
+        for b in range(8):
+            keys = rng.sample([None, 0, 1, 2, 3, 4, 5], rng.randint(1, 4))
+            batches[b] = [(k, rng.randint(0, 99), rng.choice(["x", "y", None])) for k in keys]
+            _log_batch(spark, table, b, batches[b])
+            if rng.random() < 0.4:
+                compact_running(spark, table, ["k"], upto=b)
+            got = {r["k"]: (r["units"], r["tag"]) for r in read_running(spark, table, ["k"]).collect()}
+            assert got == _newest_by_brute_force(batches), (seed, b)
