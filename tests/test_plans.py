@@ -65,13 +65,14 @@ def test_repeated_lines_collapse_before_the_first_shuffle(spark, data_dir, name)
 
 
 @pytest.mark.parametrize("name", ["top_customers_per_country", "top_track_per_customer", "favourite_track",
-                                  "best_artists_per_genre"])
+                                  "best_artists_per_genre", "country_preferred_genres"])
 def test_top_k_per_group_uses_a_window_group_limit(spark, data_dir, name):
     p = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in p
 
 
-@pytest.mark.parametrize("name", ["track_pairs", "country_yearly_churn", "top_customers_per_country"])
+@pytest.mark.parametrize("name", ["track_pairs", "country_yearly_churn", "top_customers_per_country",
+                                  "country_preferred_genres", "cohort_retention"])
 def test_shuffle_partition_count_changes_no_result(spark, data_dir, name):
     root = f"{data_dir}/sf0.001"
     before = spark.conf.get("spark.sql.shuffle.partitions")
