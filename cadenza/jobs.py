@@ -14,24 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import affinity, approx, churn, customers, geography, products, quality, staff
 from cadenza.plans.workspace import work_dir
-from cadenza.sources.tables import read_store
+from cadenza.sources.tables import read_store, read_table, write_table
 
 
 def _store(spark: SparkSession, root: str):
     return read_store(spark, root)
 
 
+def _written(spark: SparkSession, root: str, table: str, clean) -> DataFrame:
+    target = work_dir(spark, "cleaned", _run_key(root))
+    write_table(clean(read_table(spark, root, table)), target, table)
+    return read_table(spark, target, table)
+
+
 # Cleaning and data quality
 def clean_employees(spark: SparkSession, root: str) -> DataFrame:
-    return quality.clean_employees(_store(spark, root).employee)
+    """The employee table with missing values filled, written to the work folder and read from there."""
+    return _written(spark, root, "employee", quality.clean_employees)
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
-    return quality.clean_customers(_store(spark, root).buyer)
+    """The buyer table with missing values filled, written to the work folder and read from there."""
+    return _written(spark, root, "buyer", quality.clean_customers)
 
 
 def clean_tracks(spark: SparkSession, root: str) -> DataFrame:
-    return quality.clean_tracks(_store(spark, root).track)
+    """The track table with missing values filled, written to the work folder and read from there."""
+    return _written(spark, root, "track", quality.clean_tracks)
 
 
 def missing_value_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -261,6 +270,10 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_order_value_quantiles(_store(spark, root))
 
 
+def support_rep_retention(spark: SparkSession, root: str) -> DataFrame:
+    return staff.support_rep_retention(_store(spark, root))
+
+
 # Jobs that write: outputs go to the shared work folder (see cadenza.plans.workspace),
 # in a sub-folder keyed by the input location so that a rerun replaces them.
 def _run_key(root: str) -> str:

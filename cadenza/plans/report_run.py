@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import affinity, churn, customers, geography, products, quality, staff
 from cadenza.sources.ingest import store_ingest
-from cadenza.sources.tables import TABLE_NAMES, Store, read_store, table_path
+from cadenza.sources.tables import Store, check_tables, read_store, tables_fingerprint
 
 #: Reports of the run: name -> function of (store, market).
 REPORTS: dict[str, Callable[[Store, str], DataFrame]] = {
@@ -88,39 +88,30 @@ REPORTS: dict[str, Callable[[Store, str], DataFrame]] = {
     "basket_affinity": lambda t, m: affinity.basket_affinity(t),
     "employee_hierarchy": lambda t, m: staff.employee_hierarchy(t),
     "support_rep_revenue": lambda t, m: staff.support_rep_revenue(t),
+    "support_rep_retention": lambda t, m: staff.support_rep_retention(t),
 }
 
 #: Version of the folder layout above; part of the default output location, so a
 #: run never resumes from folders written in an older layout.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 #: Reports that describe the raw tables rather than the cleaned ones.
 RAW_REPORTS = frozenset({"missing_value_profile", "duplicate_report"})
 
 
-def _manifest(spark: SparkSession, out_root: str) -> DataFrame | None:
+def _finished(spark: SparkSession, out_root: str, run: str) -> DataFrame | None:
+    """Manifest rows of reports written for this market and input."""
     try:
-        return spark.read.parquet(f"{out_root}/manifest")
+        rows = spark.read.schema("row_count bigint, run string, report_name string").parquet(f"{out_root}/manifest")
     except AnalysisException:
         return None
+    return rows.where(F.col("run") == F.lit(run))
 
 
-def check_inputs(spark: SparkSession, raw_root: str) -> None:
-    """Fail when any of the eight input tables is missing."""
-    missing = []
-    for name in TABLE_NAMES:
-        try:
-            spark.read.parquet(table_path(raw_root, name)).schema
-        except AnalysisException:
-            missing.append(name)
-    if missing:
-        raise FileNotFoundError(f"input tables missing under {raw_root}: {', '.join(missing)}")
-
-
-def _run_one(spark: SparkSession, name: str, store: Store, market: str, out_root: str) -> None:
+def _run_one(spark: SparkSession, name: str, store: Store, market: str, out_root: str, run: str) -> None:
     path = f"{out_root}/reports/{name}"
     REPORTS[name](store, market).write.mode("overwrite").parquet(path)
-    count = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+    count = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).withColumn("run", F.lit(run))
     count.write.mode("overwrite").parquet(f"{out_root}/manifest/report_name={name}")
 
 
@@ -128,12 +119,15 @@ def sales_report_run(spark: SparkSession, raw_root: str, out_root: str, market:
                      reports: list[str] | None = None, parallelism: int = 4) -> DataFrame:
     """Clean the store and write every report; returns the manifest (report_name, row_count).
 
-    ``parallelism`` reports are computed at a time.
+    ``parallelism`` reports are computed at a time.  A rerun skips reports
+    that are finished for the same market and the same input files; with
+    another market or changed files every report is written anew.
     """
-    check_inputs(spark, raw_root)
+    check_tables(spark, raw_root)
+    run = f"{market}|{tables_fingerprint(spark, raw_root)}"
     out_root = out_root.rstrip("/")
     names = list(reports or REPORTS)
-    manifest = _manifest(spark, out_root)
+    manifest = _finished(spark, out_root, run)
     done = set() if manifest is None else {r.report_name for r in manifest.select("report_name").collect()}
     clean_root = f"{out_root}/clean"
     if not done:
@@ -143,11 +137,10 @@ def sales_report_run(spark: SparkSession, raw_root: str, out_root: str, market:
     todo = [n for n in names if n not in done]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = [
-            pool.submit(_run_one, spark, n, raw if n in RAW_REPORTS else cleaned, market, out_root) for n in todo
+            pool.submit(_run_one, spark, n, raw if n in RAW_REPORTS else cleaned, market, out_root, run) for n in todo
         ]
         for f in futures:
             f.result()
-    result = spark.read.parquet(f"{out_root}/manifest")
-    return result.where(F.col("report_name").isin(names)).select(
+    return _finished(spark, out_root, run).where(F.col("report_name").isin(names)).select(
         F.col("report_name").cast("string"), F.col("row_count").cast("bigint")
     )

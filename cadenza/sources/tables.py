@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(10, 2)
@@ -126,6 +128,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def check_tables(spark: SparkSession, root: str) -> None:
+    """Fail when a table under ``root`` is missing or lacks a declared column.
+
+    Reading with a declared schema would show such a column as all NULL.
+    """
+    missing, lacking = [], []
+    for name in TABLE_NAMES:
+        try:
+            found = spark.read.parquet(table_path(root, name)).columns
+        except AnalysisException:
+            missing.append(name)
+            continue
+        lacking += [f"{name}.{c}" for c in SCHEMAS[name].names if c not in found]
+    if missing:
+        raise FileNotFoundError(f"input tables missing under {root}: {', '.join(missing)}")
+    if lacking:
+        raise ValueError(f"declared columns missing under {root}: {', '.join(lacking)}")
+
+
+def tables_fingerprint(spark: SparkSession, root: str) -> str:
+    """A value that changes when a file of a table under ``root`` is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [table_path(root, name) for name in TABLE_NAMES])
+    state = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return "-".join(map(str, state))
+
+
 def read_store(spark: SparkSession, root: str, lines_distinct: bool = False) -> Store:
     """Read all eight tables under ``root`` lazily (nothing is scanned yet)."""
     return Store(

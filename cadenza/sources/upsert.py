@@ -45,19 +45,48 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def finished_batches(spark: SparkSession, target_root: str) -> set[str]:
-    """Ids of the batches already merged into the target (a small set)."""
+    """Ids of the batches already merged into the target."""
     ledger = _read_or_none(spark, _paths(target_root)[1])
-    if ledger is None:
-        return set()
-    return {r.batch_id for r in ledger.select("batch_id").distinct().collect()}
+    return set() if ledger is None else {r.batch_id for r in ledger.select("batch_id").distinct().collect()}
+
+
+def _listed(spark: SparkSession, path: str, batch_id: str) -> bool:
+    """Whether the list at ``path`` names the batch; only its rows are looked up."""
+    rows = _read_or_none(spark, path)
+    return rows is not None and not rows.where(F.col("batch_id") == batch_id).isEmpty()
+
+
+def _list(spark: SparkSession, path: str, batch_id: str) -> None:
+    spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("append").parquet(path)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: str, target_root: str,
                 ids_per_block: int = DEFAULT_IDS_PER_BLOCK) -> bool:
-    """Merge one batch of invoice lines into the target; False if it was merged before."""
+    """Merge one batch of invoice lines into the target; False if it was merged before.
+
+    The merged blocks are staged and listed as staged before the target
+    changes.  A run that stopped while blocks were being replaced may have
+    left the target incomplete, so a staged batch is finished from its staged
+    copy, never computed again.
+    """
     table, ledger, staging = _paths(target_root)
-    if batch_id in finished_batches(spark, target_root):
+    if _listed(spark, ledger, batch_id):
         return False
+    stage = f"{staging}/batch_id={batch_id}"
+    if not _listed(spark, f"{ledger}.staged", batch_id):
+        _stage(spark, batch, table, stage, ids_per_block)
+        _list(spark, f"{ledger}.staged", batch_id)
+    (
+        spark.read.parquet(stage).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BLOCK).parquet(table)
+    )
+    _list(spark, ledger, batch_id)
+    return True
+
+
+def _stage(spark: SparkSession, batch: DataFrame, table: str, stage: str, ids_per_block: int) -> None:
+    """Write the blocks that the batch touches, with the batch merged in."""
     cols = [f.name for f in SCHEMAS["invoice_line"].fields]
     incoming = (
         batch.select(*cols)
@@ -65,26 +94,19 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: str, target_roo
         .withColumn(BLOCK, F.floor(F.col(KEY) / F.lit(ids_per_block)).cast("bigint"))
     )
     current = _read_or_none(spark, table)
-    if current is None:
-        merged = incoming
-    else:
+    merged = incoming
+    if current is not None:
+        low, high = incoming.agg(F.min(BLOCK), F.max(BLOCK)).first()
         touched = incoming.select(BLOCK).distinct()
         kept = (
-            current.join(touched, BLOCK, "left_semi")
+            # The range lets the scan skip the folders of all other blocks.
+            current.where(F.col(BLOCK).between(low, high))
+            .join(touched, BLOCK, "left_semi")
             .join(incoming.select(KEY), KEY, "left_anti")
             .select(*cols, BLOCK)
         )
         merged = kept.unionByName(incoming)
-    stage = f"{staging}/batch_id={batch_id}"
     merged.repartition(BLOCK).write.mode("overwrite").partitionBy(BLOCK).parquet(stage)
-    (
-        spark.read.parquet(stage).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BLOCK).parquet(table)
-    )
-    done = incoming.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(batch_id).alias("batch_id"), "rows")
-    done.write.mode("append").parquet(ledger)
-    return True
 
 
 def upsert_invoice_lines(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]], target_root: str,
