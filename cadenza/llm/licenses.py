@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ BANDS = 32
 #: Shingles in a block; a window is two blocks.
 SCALES = (4, 16, 64)
 #: Words looked at in one go, to bound the memory for a very long text.
-SLICE = 1 << 16
+SLICE = 1 << 14
 WORD = re.compile(r"[^\W_]+")
 
 #: Wording of common licence notices.
@@ -59,13 +60,12 @@ NOTICES = {
 }
 
 
-def words_of(text: str) -> tuple[list[str], list[int]]:
-    """Lower-cased words and where they start."""
-    found = [(m.group(), m.start()) for m in WORD.finditer(text.lower())]
-    return [w for w, _ in found], [s for _, s in found]
+def words_of(text: str) -> list[str]:
+    return WORD.findall(text)
 
 
 def shingles_of(words: list[str], size: int) -> set[tuple[str, ...]]:
+    words = [w.lower() for w in words]
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
 
 
@@ -80,11 +80,11 @@ class NoticeFinder:
         self.added = rng.integers(1 << 62, size=BANDS, dtype=np.uint64)
         self.known: dict[str, int] = {}
         self.notices = [(name, shingles_of(words, shingle_words), len(words))
-                        for name, texts in notices.items() for text in texts if len(words := words_of(text)[0]) >= shingle_words]
+                        for name, texts in notices.items() for text in texts if len(words := words_of(text)) >= shingle_words]
         self.bands: dict[tuple[int, int], list[int]] = {}
         self.scale_of = []
-        for n, text in enumerate(t for texts in notices.values() for t in texts if len(words_of(t)[0]) >= shingle_words):
-            hashed = self.shingle_hashes(words_of(text)[0])
+        for n, text in enumerate(t for texts in notices.values() for t in texts if len(words_of(t)) >= shingle_words):
+            hashed = self.shingle_hashes(words_of(text))
             for band in range(BANDS):
                 self.bands.setdefault((band, int((hashed * self.factors[band] + self.added[band]).min())), []).append(n)
             self.scale_of.append(next((s for s in SCALES if len(hashed) <= s + 1), SCALES[-1]))
@@ -99,7 +99,7 @@ class NoticeFinder:
             known.clear()
         for w in words:
             if w not in known:
-                known[w] = digest(w.encode("utf-8", "surrogatepass"))
+                known[w] = digest(w.lower().encode("utf-8", "surrogatepass"))
         values = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
         n = len(words) - self.size + 1
         hashed = np.zeros(n, dtype=np.uint64)
@@ -109,24 +109,23 @@ class NoticeFinder:
 
     def candidates(self, words: list[str]) -> set[tuple[int, int, int]]:
         """(notice, first and last word to look at) wherever a window and a notice share a band."""
-        hashed, found = self.shingle_hashes(words), set()
-        for band in range(BANDS):
-            lowest = hashed * self.factors[band] + self.added[band]
-            width = 1
-            for scale in SCALES:
-                edges = np.arange(0, len(lowest), scale // width)
-                lowest, width = np.minimum.reduceat(lowest, edges), scale
-                window = np.minimum(lowest, np.append(lowest[1:], lowest[-1]))
-                for at in np.flatnonzero(self.maybe[band][(window & np.uint64(0xFFFF)).astype(np.int64)]):
-                    for notice in self.bands.get((band, int(window[at])), ()):
-                        if self.scale_of[notice] == scale:
-                            spare = self.notices[notice][2]
-                            found.add((notice, max(0, int(at) * scale - spare), (int(at) + 2) * scale + spare + self.size))
+        found = set()
+        lowest = self.shingle_hashes(words) * self.factors[:, None] + self.added[:, None]
+        width = 1
+        for scale in SCALES:
+            lowest, width = np.minimum.reduceat(lowest, np.arange(0, lowest.shape[1], scale // width), axis=1), scale
+            window = np.minimum(lowest, np.concatenate([lowest[:, 1:], lowest[:, -1:]], axis=1))
+            low = (window & np.uint64(0xFFFF)).astype(np.int64)
+            for band, at in zip(*np.nonzero(self.maybe[np.arange(BANDS)[:, None], low])):
+                for notice in self.bands.get((int(band), int(window[band, at])), ()):
+                    if self.scale_of[notice] == scale:
+                        spare = self.notices[notice][2]
+                        found.add((notice, max(0, int(at) * scale - spare), (int(at) + 2) * scale + spare + self.size))
         return found
 
     def find(self, text: str | None) -> list[tuple[str, int, float]]:
         """Each licence in ``text`` with the place of its first notice and the share of the notice's shingles found."""
-        words, places = words_of(text or "")
+        words = words_of(text or "")
         best: dict[str, tuple[float, int]] = {}
         for begin in range(0, max(1, len(words) - self.size + 1), SLICE):
             part = words[begin:begin + SLICE + 4 * SCALES[-1]]
@@ -137,9 +136,10 @@ class NoticeFinder:
                 here = part[first:last]
                 share = len(shingles & shingles_of(here, self.size)) / len(shingles)
                 if share >= self.contained:
-                    at = next(i for i in range(len(here)) if tuple(here[i:i + self.size]) in shingles)
-                    best[name] = max(best.get(name, (0.0, 0)), (share, -places[begin + first + at]))
-        return [(name, -place, share) for name, (share, place) in sorted(best.items())]
+                    at = next(i for i in range(len(here)) if shingles_of(here[i:i + self.size], self.size) & shingles)
+                    best[name] = max(best.get(name, (0.0, 0)), (share, -(begin + first + at)))
+        start = lambda word: next(islice(WORD.finditer(text), word, None)).start()
+        return [(name, start(-word), share) for name, (share, word) in sorted(best.items())]
 
 
 def find_licenses(documents: DataFrame, notices: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
