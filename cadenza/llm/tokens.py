@@ -9,7 +9,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _PROBE = ("A first\n\n second,  third's", ("A", "first", "second,", "third's"))
 
 
