@@ -114,8 +114,12 @@ def boosted_spans(proposals: DataFrame, sample: int = SAMPLE, below: float = BEL
     empty = table.select("row", F.lit("email").alias("kind"), "start", "end").limit(0)
     if min(sorts) < 20:
         return empty
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(drawn.select("features", "label"))
-    scored = model.transform(vectors).withColumn("score", vector_to_array("probability")[1])
+    # Each half is scored by trees fitted on the other, so no proposal is judged by its own label.
+    half = F.pmod(F.xxhash64("match", "start"), F.lit(2))
+    trees = GBTClassifier(maxIter=5, maxDepth=3, minInstancesPerNode=10, seed=7)
+    scored = reduce(DataFrame.unionByName, [
+        trees.fit(drawn.where(half != h).select("features", "label")).transform(vectors.where(half == h)) for h in (0, 1)])
+    scored = written(scored.withColumn("score", vector_to_array("probability")[1]).select("row", "match", "start", "end", "label", "score"), "scores")
     least = scored.where("label = 1").agg(F.percentile_approx("score", below, 1000)).first()[0]
     digits = F.length(F.regexp_replace("match", "[^0-9]", ""))
     kind = (F.when(F.col("match").rlike(r"@|\(at\)|\[at\]"), "email").when(F.col("match").rlike(r"^[0-9]+(\.[0-9]+){3}$"), "ip")

@@ -46,7 +46,9 @@ def test_likely_finds_are_added(spark):
     rng = random.Random(4)
     number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
     # Made-up contacts in the strict form, codes that are none, and contacts that the strict form misses.
-    texts = [f"please mail {rng.choice('abcd')}{number(2)}.x@mail.example.com today" for _ in range(200)]
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8)))
+    address = lambda: f"{word()}{number(2)}{rng.choice(['', '.' + word()])}@{'.'.join(word() for _ in range(rng.randint(2, 4)))}"
+    texts = [f"please mail {address()} today" for _ in range(200)]
     texts += [f"the part x{number(6)}y{number(7)}z is new" for _ in range(200)]
     texts += ["please mail jo12.x(at)mail.example(dot)com today"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
