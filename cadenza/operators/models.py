@@ -32,6 +32,8 @@ HOLDOUT_MODULUS = 5
 
 #: Ranks per block when a buyer's candidate ranks are expanded (track_recommendations).
 RANK_BLOCK = 16
+#: Copies of a genre's popular tracks that its buyers are dealt to.
+GENRE_SPREAD = 32
 
 #: Feature columns of :func:`buyer_features`.
 FEATURES = [
@@ -248,7 +250,10 @@ def track_recommendations(t: Store, k: int = 10) -> DataFrame:
     Each (buyer, genre) therefore expands to the blocks of
     :data:`RANK_BLOCK` ranks covering 1..k + b, joined on (genre, block) and
     trimmed to rank k + b, so a buyer with very many purchases expands to
-    few rows, not one per rank.
+    few rows, not one per rank.  Nearly all buyers of a genre want its first
+    block, so the ranks that anyone needs are copied :data:`GENRE_SPREAD`
+    times and buyers are dealt to the copies, which spreads a favourite genre
+    over as many tasks.
     Columns: customer_id, rank, track_id, track_name, score.
     """
     genres = t.track.where(F.col("genre_id").isNotNull()).select("track_id", "genre_id")
@@ -272,12 +277,16 @@ def track_recommendations(t: Store, k: int = 10) -> DataFrame:
     weights = per_genre.withColumn(
         "weight", F.col("b") / F.sum("b").over(Window.partitionBy("customer_id"))
     )
+    most_bought = per_genre.agg(F.coalesce(F.max("b"), F.lit(0))).scalar()
+    popular = ranked.where(F.col("genre_rank") <= most_bought + F.lit(k)).withColumn(
+        "copy", F.explode(F.sequence(F.lit(0), F.lit(GENRE_SPREAD - 1))))
     wanted = weights.select(
         "customer_id", "genre_id", "weight", "b",
+        F.pmod(F.hash("customer_id"), F.lit(GENRE_SPREAD)).alias("copy"),
         F.explode(F.sequence(F.lit(0), F.floor((F.col("b") + F.lit(k) - 1) / RANK_BLOCK))).alias("rank_block"),
     )
     candidates = (
-        wanted.join(ranked, ["genre_id", "rank_block"])
+        wanted.join(popular, ["genre_id", "rank_block", "copy"])
         .where(F.col("genre_rank") <= F.col("b") + F.lit(k))
         .join(bought.select("customer_id", "track_id"), ["customer_id", "track_id"], "left_anti")
         .withColumn("score", F.col("weight") * F.col("buyers"))
