@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.llm.exact_dedup import drop_copies
 from cadenza.llm.mixing import mix
-from cadenza.llm.packing import piece_places
+from cadenza.llm.packing import pack
 from cadenza.llm.simhash import drop_near_duplicates
 from cadenza.llm.tables import read, written
 from cadenza.llm.tokens import tokenizer_file
@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document piece in the packed sequences."""
-    return piece_places(docs, tokenizer_file("word_bpe_49k.json"))
+    """Every document piece with its token ids and its place in the packed sequences."""
+    return pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cadenza.llm.packing import pack, plan_sequences
 from cadenza.llm.tokens import Encoder
 from tests.llm.corpus import SCHEMA, documents
@@ -80,3 +81,12 @@ def test_empty_and_repeated_rows(spark, tokenizer):
     docs = spark.createDataFrame([(1, None), (1, None), (None, "a")], "doc_id long, text string")
     assert sorted((r.length, r.offset) for r in pack(docs, tokenizer).collect()) == [(1, 2), (1, 3), (2, 0)]
     assert pack(docs.limit(0), tokenizer).count() == 0
+
+
+def test_pipeline_returns_the_ids_with_their_places(spark, tokenizer):
+    docs = spark.createDataFrame([(1, "a b"), (2, "c")], "doc_id long, text string")
+    found = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    ids = {r.doc_id: array("I", bytes(r.ids)).tolist() for r in found}
+    plain = Tokenizer.from_file(tokenizer)
+    assert ids == {i: plain.encode(t, add_special_tokens=False).ids + [1] for i, t in ((1, "a b"), (2, "c"))}
+    assert sorted((r.sequence_id, r.offset, r.length) for r in found) == [(0, 0, len(ids[1])), (0, len(ids[1]), len(ids[2]))]
