@@ -18,8 +18,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cadenza.llm.components import connected_components
 from cadenza.llm.tables import read, written
@@ -55,15 +56,16 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (signed 64 bits) of every row."""
+    """``fingerprint`` (signed 64 bits) of every row's ``text``, behind the other columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [simhash(t.as_py(), shingle_words) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            prints = [simhash(t.as_py(), shingle_words) for t in batch.column(len(others))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(prints, pa.int64())], [*others, "fingerprint"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fingerprint long")
+    others = [c for c in documents.columns if c != "text"]
+    rows = documents.select(*others, "text")
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], StructField("fingerprint", LongType())]))
 
 
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -81,6 +83,14 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .select("fingerprint", "other").distinct())
 
 
+def rooted_fingerprints(prints: DataFrame, first: Column, max_bits: int = MAX_BITS) -> DataFrame:
+    """Every distinct ``fingerprint`` with the smallest ``first`` of its rows and its ``component``, the smallest fingerprint it reaches."""
+    distinct = written(prints.groupBy("fingerprint").agg(F.min(first).alias("first")), "distinct-fingerprints")
+    reached = connected_components(near_links(distinct.select("fingerprint"), max_bits))
+    return written(distinct.join(reached, distinct["fingerprint"] == reached["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")), "rooted")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Groups of documents connected by fingerprints that differ in ``max_bits`` bits or fewer.
 
@@ -90,29 +100,32 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     fingerprint 0 and are linked like any other.  Null doc_ids are passed
     over in ``component_id`` unless a group has no other.
     """
-    prints = written(fingerprints(documents, shingle_words), "fingerprints")
-    distinct = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    reached = connected_components(near_links(distinct.select("fingerprint"), max_bits))
-    rooted = distinct.join(reached, distinct["fingerprint"] == reached["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    rooted = written(rooted, "rooted")
-    smallest = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    prints = written(fingerprints(documents.select("doc_id", "text"), shingle_words), "fingerprints")
+    rooted = rooted_fingerprints(prints, F.col("doc_id"), max_bits)
+    smallest = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = written(rooted.join(smallest, "component").select("fingerprint", "component_id"), "components")
     return prints.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``documents`` with one document of each near-duplicate group, the one whose doc_id is the component's; all columns stay.
+    """``documents`` with one document of each near-duplicate group, the one with the smallest doc_id; all columns stay.
 
-    Of rows that share that doc_id one stays.
+    A null doc_id comes last.  Of different texts that share the doc_id, the
+    one with the smallest checksum stays; groups are told apart by their
+    fingerprints, so a doc_id that is null or shared loses no other group.
     """
-    found = near_duplicates(documents, shingle_words, max_bits)
-    stay = written(found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id")
-                   .agg(F.count(F.lit(1)).alias("times")), "kept")
+    checksum = lambda text: F.sha2(F.coalesce(text, F.lit("")), 256)
+    told = documents.select("doc_id", checksum(F.col("text")).alias("text_sha256"), "text")
+    prints = written(fingerprints(told, shingle_words).groupBy("doc_id", "text_sha256", "fingerprint")
+                     .agg(F.count(F.lit(1)).alias("times")), "fingerprints")
+    first = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_sha256", "times")
+    stay = written(rooted_fingerprints(prints, first, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+                   .select("first.*"), "kept")
     whole = documents.select(F.struct("*").alias("whole"))  # so that no column's name can clash
-    rows = whole.join(stay, F.col("whole.doc_id").eqNullSafe(F.col("doc_id")))
-    repeated = rows.where("times > 1").dropDuplicates(["doc_id"])
+    rows = whole.join(stay, F.col("whole.doc_id").eqNullSafe(F.col("doc_id"))
+                      & (checksum(F.col("whole.text")) == F.col("text_sha256")))
+    repeated = rows.where("times > 1").dropDuplicates(["doc_id", "text_sha256"])
     return rows.where("times = 1").select("whole.*").unionByName(repeated.select("whole.*"))
 
 
