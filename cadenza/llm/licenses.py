@@ -6,7 +6,9 @@ some window of about its own length.  A window and a notice become a candidate
 when they agree in a band of their MinHash signatures; with so many bands of
 one value each, a notice that is there is missed about once in a thousand
 cases.  A candidate counts if the text around the window holds enough of the
-notice's shingles, word for word.
+notice's shingles, word for word.  Licences borrow each other's wording, so
+where notices of several match at one place, the one with most of its words
+there counts.
 """
 
 from __future__ import annotations
@@ -31,7 +33,38 @@ SCALES = (4, 16, 64)
 SLICE = 1 << 14
 WORD = re.compile(r"[^\W_]+")
 
-#: Wording of common licence notices.
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as published by the "
+    "Free Software Foundation, either version {1} of the License, or (at your option) any later version"
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met"
+)
+_BSD_CLAUSES = (
+    _BSD + ": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution. "
+)
+
+
+def _gnu(name: str, version: str) -> tuple[str, ...]:
+    """The usual notice of a GNU licence, and short lines that name it."""
+    return (_GNU.format(name, version), f"This work is licensed under the GNU {name}, version {version}",
+            f"GNU {name}, version {version}", f"GNU {name} v{version}")
+
+
+def _bsd(behind: str) -> tuple[str, ...]:
+    """The clauses with what follows the second, numbered and not."""
+    text = _BSD_CLAUSES + behind
+    return text, re.sub(r"\b[123]\. ", "", text)
+
+
+def _creative_commons(kind: str, short: str) -> tuple[str, ...]:
+    return (f"This work is licensed under a Creative Commons {kind} 4.0 International License", f"Licensed under CC {short} 4.0")
+
+
+#: Wording of common licence notices.  "BSD" is the wording that the BSD licences share, where nothing tells which it is.
 NOTICES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
@@ -43,20 +76,31 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
         '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, '
         "merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        "Licensed under the MIT License",
+        "Distributed under the MIT License",
+        "Available under the MIT License",
+        "Under the terms of the MIT License",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies",
+        "Licensed under the ISC License",
     ),
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
-        "conditions are met",
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "BSD": (_BSD,),
+    "BSD-2-Clause": _bsd("THIS SOFTWARE IS PROVIDED BY"),
+    "BSD-3-Clause": _bsd(
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written permission"
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
-    "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",),
+    "CC-BY-4.0": _creative_commons("Attribution", "BY"),
+    "CC-BY-NC-4.0": _creative_commons("Attribution-NonCommercial", "BY-NC"),
+    "CC-BY-SA-4.0": _creative_commons("Attribution-ShareAlike", "BY-SA"),
 }
 
 
@@ -83,14 +127,21 @@ class NoticeFinder:
                         for name, texts in notices.items() for text in texts if len(words := words_of(text)) >= shingle_words]
         self.bands: dict[tuple[int, int], list[int]] = {}
         self.scale_of = []
+        self.whole: dict[int, list[int]] = {}  # first shingle of notices so short that none of their shingles may be missing
         for n, text in enumerate(t for texts in notices.values() for t in texts if len(words_of(t)) >= shingle_words):
             hashed = self.shingle_hashes(words_of(text))
+            if (len(hashed) - 1) / len(hashed) < contained:
+                self.whole.setdefault(int(hashed[0]), []).append(n)
+                self.scale_of.append(0)
+                continue
             for band in range(BANDS):
                 self.bands.setdefault((band, int((hashed * self.factors[band] + self.added[band]).min())), []).append(n)
             self.scale_of.append(next((s for s in SCALES if len(hashed) <= s + 1), SCALES[-1]))
         self.maybe = np.zeros((BANDS, 1 << 16), dtype=bool)
         for band, value in self.bands:
             self.maybe[band, value & 0xFFFF] = True
+        self.maybe_whole = np.zeros(1 << 16, dtype=bool)
+        self.maybe_whole[[value & 0xFFFF for value in self.whole]] = True
 
     def shingle_hashes(self, words: list[str]) -> np.ndarray:
         """One 64-bit value per shingle, from one per word."""
@@ -108,9 +159,11 @@ class NoticeFinder:
         return hashed ^ (hashed >> np.uint64(32))
 
     def candidates(self, words: list[str]) -> set[tuple[int, int, int]]:
-        """(notice, first and last word to look at) wherever a window and a notice share a band."""
-        found = set()
-        lowest = self.shingle_hashes(words) * self.factors[:, None] + self.added[:, None]
+        """(notice, first and last word to look at) wherever a window and a notice share a band, or a short notice begins."""
+        found, hashed = set(), self.shingle_hashes(words)
+        for at in np.flatnonzero(self.maybe_whole[(hashed & np.uint64(0xFFFF)).astype(np.int64)]).tolist():
+            found.update((notice, at, at + self.notices[notice][2]) for notice in self.whole.get(int(hashed[at]), ()))
+        lowest = hashed * self.factors[:, None] + self.added[:, None]
         width = 1
         for scale in SCALES:
             lowest, width = np.minimum.reduceat(lowest, np.arange(0, lowest.shape[1], scale // width), axis=1), scale
@@ -123,21 +176,41 @@ class NoticeFinder:
                         found.add((notice, max(0, int(at) * scale - spare), (int(at) + 2) * scale + spare + self.size))
         return found
 
+    @staticmethod
+    def foremost(hits: list[tuple[int, int, int, str, float]]) -> list[tuple[int, int, int, str, float]]:
+        """``hits``, sorted by place, without those that overlap one of another licence with more shingles there."""
+        beaten, open_hits = set(), []
+        for hit in hits:
+            open_hits = [h for h in open_hits if h[1] > hit[0]]
+            for other in open_hits:
+                if other[3] != hit[3] and other[2] != hit[2]:
+                    beaten.add(min(hit, other, key=lambda h: h[2]))
+            open_hits.append(hit)
+        return [h for h in hits if h not in beaten]
+
     def find(self, text: str | None) -> list[tuple[str, int, float]]:
         """Each licence in ``text`` with the place of its first notice and the share of the notice's shingles found."""
         words = words_of(text or "")
-        best: dict[str, tuple[float, int]] = {}
+        hits: set[tuple[int, int, int, str, float]] = set()  # first word, word behind the last, shingles there, licence, share
         for begin in range(0, max(1, len(words) - self.size + 1), SLICE):
             part = words[begin:begin + SLICE + 4 * SCALES[-1]]
             if len(part) < self.size:
                 continue
             for notice, first, last in self.candidates(part):
-                name, shingles, _ = self.notices[notice]
+                name, shingles, length = self.notices[notice]
                 here = part[first:last]
                 share = len(shingles & shingles_of(here, self.size)) / len(shingles)
                 if share >= self.contained:
-                    at = next(i for i in range(len(here)) if shingles_of(here[i:i + self.size], self.size) & shingles)
-                    best[name] = max(best.get(name, (0.0, 0)), (share, -(begin + first + at)))
+                    low = [w.lower() for w in here]
+                    known = np.array([tuple(low[i:i + self.size]) in shingles for i in range(len(low) - self.size + 1)])
+                    # The notice stands where a stretch of its length holds most of its shingles.
+                    so_far = np.concatenate(([0], np.cumsum(known), np.full(length, known.sum())))
+                    within = (so_far[length - self.size + 1:][:len(known)] - so_far[:len(known)]) * known
+                    at = int(within.argmax())
+                    hits.add((begin + first + at, begin + first + at + length, int(within[at]), name, share))
+        best: dict[str, tuple[float, int]] = {}
+        for at, _, _, name, share in self.foremost(sorted(hits)):
+            best[name] = max(best.get(name, (0.0, 0)), (share, -at))
         start = lambda word: next(islice(WORD.finditer(text), word, None)).start()
         return [(name, start(-word), share) for name, (share, word) in sorted(best.items())]
 
@@ -147,7 +220,8 @@ def find_licenses(documents: DataFrame, notices: dict[str, tuple[str, ...]] | No
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
     Where a licence's notice occurs more than once, the fullest counts, the
-    first of equal ones.  A null text holds none; a repeated row is reported
+    first of equal ones.  Where notices of several licences match at one place,
+    only the one with most words there is reported, or all that are equal.  A null text holds none; a repeated row is reported
     again.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
