@@ -35,9 +35,10 @@ NEGATIVES = 5
 #: Least and greatest score of a negative, in percent of its positive's.
 WINDOW = (80, 100)
 
-PART = 4096
+PART = 8192
 ANCHORS_AT_ONCE = 4096
-PAGE = 32
+#: Vectors in a page.  Where bounds exclude little, as among vectors of many even dimensions, large pages are scored fastest.
+PAGE = 512
 CHILDREN = 8
 #: Coordinates by which a part is tiled.
 TILED = 3

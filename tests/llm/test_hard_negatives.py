@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 
-from cadenza.llm.hard_negatives import PAGE, PackedTree, hard_negatives
+from cadenza.llm.hard_negatives import PackedTree, hard_negatives
 
 SCHEMA = "vec_id long, embedding array<double>, label int, row string, score string"
 
@@ -36,13 +36,15 @@ def vectors(seed, size, dims=6):
 
 def test_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr("cadenza.llm.hard_negatives.PART", 150)
+    monkeypatch.setattr("cadenza.llm.hard_negatives.PAGE", 8)
     monkeypatch.setattr("cadenza.llm.hard_negatives.ANCHORS_AT_ONCE", 20)
     rows = vectors(1, 700)
     found = hard_negatives(spark.createDataFrame(rows, SCHEMA), anchor_every=10)
     assert Counter(map(tuple, found.collect())) == Counter(brute_force(rows, 10))
 
 
-def test_the_tree_passes_over_most_pages():
+def test_the_tree_passes_over_most_pages(monkeypatch):
+    monkeypatch.setattr("cadenza.llm.hard_negatives.PAGE", 32)
     rng = np.random.default_rng(2)
     x = np.floor(rng.standard_normal((4000, 3)) * 256)
     tree = PackedTree(x, np.arange(4000), np.zeros(4000), np.arange(4000))
@@ -50,7 +52,7 @@ def test_the_tree_passes_over_most_pages():
     found = tree.best(x[7], np.ones(4000, dtype=bool), 5, -math.inf, math.inf, opened)
     scores = x @ x[7]
     assert [(-s, i) for s, i, _ in found] == [(scores[i], i) for i in np.lexsort((np.arange(4000), -scores))[:5]]
-    assert len(opened) < 4000 / PAGE / 4
+    assert len(opened) < 4000 / 32 / 4
 
 
 def test_numbers_beyond_floating_point(spark):
