@@ -65,6 +65,11 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(col(numerator).cast("double"), col(denominator).cast("double"))
 
 
+def normalised(text: str | Column) -> Column:
+    """Text in lower case without surrounding white space of any kind; NULL if nothing is left."""
+    return F.nullif(F.lower(F.regexp_replace(col(text), r"(?U)^\s+|\s+$", "")), F.lit(""))
+
+
 def months_before(ts: str | Column, months: int) -> Column:
     """``ts`` minus ``months`` calendar months, keeping the time of day.
 

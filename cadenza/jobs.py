@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.operators import affinity, approx, churn, customers, geography, products, quality, staff
+from cadenza.operators import affinity, approx, churn, customers, demographics, geography, payments, products, quality, staff
 from cadenza.plans.workspace import work_dir
 from cadenza.sources.tables import read_store, read_table, write_table
 
@@ -344,3 +344,69 @@ def genre_yearly_trend(spark: SparkSession, root: str) -> DataFrame:
     from cadenza.operators import trends
 
     return trends.genre_yearly_trend(_store(spark, root))
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    from cadenza.operators import trends
+
+    return trends.sales_cube(_store(spark, root))
+
+
+def buyer_survival(spark: SparkSession, root: str) -> DataFrame:
+    return churn.buyer_survival(_store(spark, root))
+
+
+def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue forecasts, written to the work folder beside their errors on the past year."""
+    from cadenza.operators import forecast
+
+    target, store = work_dir(spark, "sales_forecast", _run_key(root)), _store(spark, root)
+    forecasts = spark.read.parquet(write_table(forecast.sales_forecast(store), target, "forecasts"))
+    write_table(forecast.forecast_errors(store, forecasts), target, "errors")
+    return forecasts
+
+
+# Payments and buyer profiles
+def invoice_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return payments.invoice_reconciliation(_store(spark, root), read_table(spark, root, "payment"))
+
+
+def payment_method_trends(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_method_trends(_store(spark, root), read_table(spark, root, "payment"))
+
+
+def customer_demographics(spark: SparkSession, root: str) -> DataFrame:
+    return demographics.customer_demographics(_store(spark, root), read_table(spark, root, "buyer_profile"))
+
+
+def churn_risk_factors(spark: SparkSession, root: str) -> DataFrame:
+    return demographics.churn_risk_factors(
+        _store(spark, root), read_table(spark, root, "buyer_profile"), read_table(spark, root, "payment"))
+
+
+# Patterns
+def genre_bundles(spark: SparkSession, root: str) -> DataFrame:
+    from cadenza.operators import patterns
+
+    return patterns.genre_bundles(_store(spark, root))
+
+
+def purchase_sequences(spark: SparkSession, root: str) -> DataFrame:
+    from cadenza.operators import patterns
+
+    return patterns.purchase_sequences(_store(spark, root))
+
+
+# Tables for others to use
+def merge_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
+    """Merge repeated buyers and artists into the work folder; one row per removed record."""
+    from cadenza.sources.merge_duplicates import merge_duplicate_records as merge
+
+    return merge(spark, root, work_dir(spark, "merge_duplicate_records", _run_key(root)))
+
+
+def sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the wide table of sold lines in the work folder."""
+    from cadenza.sources.sales_mart import publish_sales_mart
+
+    return publish_sales_mart(spark, root, work_dir(spark, "sales_mart", _run_key(root)))

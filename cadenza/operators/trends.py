@@ -125,3 +125,36 @@ def genre_yearly_trend(t: Store) -> DataFrame:
         money(prev).alias("previous_revenue"),
         (ratio(F.col("revenue") - prev, prev) * 100).alias("revenue_change_pct"),
     )
+
+
+def sales_cube(t: Store) -> DataFrame:
+    """Revenue, units, orders and buyers by year, billing country and genre, with subtotals at every level.
+
+    ``by_year``, ``by_country`` and ``by_genre`` tell which attributes a row is
+    split by, and so a total from a missing value.  An invoice has one year,
+    country and buyer but many genres, so levels with and without genre are
+    built from two tables of one row per buyer each.  Orders then add up, and
+    only buyers are counted as distinct, over far fewer rows than there are lines.
+    Columns: by_year, by_country, by_genre, sale_year, billing_country,
+    genre_id, revenue, units, orders, buyers.
+    """
+    header = t.invoice.select("invoice_id", "customer_id", F.year("invoice_date").alias("sale_year"), "billing_country")
+    sums = [F.sum("revenue").alias("revenue"), F.sum("units").alias("units")]
+    of_invoice = (distinct_lines(t).join(t.track.select("track_id", "genre_id"), "track_id", "left")
+                  .groupBy("invoice_id", "genre_id").agg(F.sum(line_amount()).alias("revenue"), F.sum("quantity").alias("units"))
+                  .join(header, "invoice_id"))
+    buyer = ["sale_year", "billing_country", "customer_id"]
+    orders = F.count(F.lit(1)).alias("orders")
+    with_genre = of_invoice.groupBy(*buyer, "genre_id").agg(*sums, orders)
+    without = of_invoice.groupBy(*buyer, "invoice_id").agg(*sums).groupBy(*buyer).agg(*sums, orders)
+    year, country, genre = F.col("sale_year"), F.col("billing_country"), F.col("genre_id")
+    split = lambda c: (F.grouping(c) == 0)
+    totals = [F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.sum("orders").alias("orders"),
+              F.count_distinct("customer_id").alias("buyers")]
+    genres = with_genre.groupingSets([[year, country, genre], [year, genre], [country, genre], [genre]], year, country, genre).agg(
+        split("sale_year").alias("by_year"), split("billing_country").alias("by_country"), F.lit(True).alias("by_genre"), *totals)
+    others = without.cube("sale_year", "billing_country").agg(
+        split("sale_year").alias("by_year"), split("billing_country").alias("by_country"), F.lit(False).alias("by_genre"), *totals)
+    return genres.unionByName(others.where("orders > 0").withColumn("genre_id", F.lit(None).cast("bigint"))).select(
+        "by_year", "by_country", "by_genre", "sale_year", "billing_country", "genre_id",
+        money(F.coalesce("revenue", F.lit(0))).alias("revenue"), F.coalesce("units", F.lit(0)).alias("units"), "orders", "buyers")

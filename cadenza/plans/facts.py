@@ -57,13 +57,19 @@ def lines_with_header(store: Store, *header_cols: str) -> DataFrame:
 
 
 def market_lines(store: Store, market: str, *header_cols: str) -> DataFrame:
-    """Lines of invoices billed to ``market`` (byte-for-byte; NULL never matches)."""
+    """Lines of invoices billed to ``market`` (byte-for-byte; NULL never matches).
+
+    The market's lines are picked before repeated lines are dropped, so only
+    they are compared, and where the lines are shuffled it is by invoice, once
+    for both joins and the comparison.
+    """
     cols = list(dict.fromkeys(("billing_country", *header_cols)))
     header = (
         store.invoice.where(F.col("billing_country") == F.lit(market))
         .select("invoice_id", *cols)
     )
-    return distinct_lines(store).join(header, "invoice_id")
+    lines = store.invoice_line.join(header.select("invoice_id"), "invoice_id", "left_semi")
+    return distinct_lines(store.with_tables(invoice_line=lines)).join(header, "invoice_id")
 
 
 def line_revenue_by_track(lines: DataFrame, *keys: str) -> DataFrame:

@@ -88,6 +88,21 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+#: Tables that only some analyses need: what buyers said about themselves, and payments towards invoices.
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "buyer_profile": T.StructType([
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("birth_date", T.DateType()),
+        T.StructField("gender", T.StringType()),
+    ]),
+    "payment": T.StructType([
+        T.StructField("payment_id", T.LongType()),
+        T.StructField("invoice_id", T.LongType()),
+        T.StructField("method", T.StringType()),
+        T.StructField("amount", MONEY),
+    ]),
+}
+
 
 @dataclass(frozen=True)
 class Store:
@@ -125,7 +140,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema((SCHEMAS | OPTIONAL_SCHEMAS)[name]).parquet(table_path(root, name))
 
 
 def check_tables(spark: SparkSession, root: str) -> None:

@@ -8,12 +8,12 @@ import math
 
 import duckdb
 
-from cadenza.sources.tables import TABLE_NAMES
+from cadenza.sources.tables import OPTIONAL_SCHEMAS, TABLE_NAMES
 
 
 def duck_over(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in (*TABLE_NAMES, *OPTIONAL_SCHEMAS):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 

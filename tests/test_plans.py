@@ -84,3 +84,18 @@ def test_shuffle_partition_count_changes_no_result(spark, data_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+@pytest.mark.parametrize("name", ["top_tracks", "genre_sales_share", "album_sales_by_genre"])
+def test_market_reports_shuffle_the_lines_once(spark, data_dir, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        p = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    above_scan = _ancestors(p, "FileScan parquet [invoice_line_id")
+    per_track = next(i for i, op in enumerate(above_scan) if op.startswith("HashAggregate(keys=[track_id"))
+    shuffles = [op for op in above_scan[:per_track] if op.startswith("Exchange")]
+    assert len(shuffles) == 1 and shuffles[0].startswith("Exchange hashpartitioning(invoice_id")
