@@ -4,7 +4,8 @@ Long documents are counted by length, longest first, and cut into groups of
 equal size; every length is rounded up to its group's longest, which leaves few
 sizes.  Fillings of a sequence are chosen for those sizes, the fullest first,
 and used as often as the groups last.  Then the documents' own lengths take the
-place of the rounded ones, and short documents go where they fit best.
+place of the rounded ones, and short documents go where they fit best.  Which
+documents count as long is tried out, and the plan with the fewest sequences taken.
 
 Documents of one length are alike to the plan, so it is made from the number of
 documents of each length, which has at most one entry per possible length.  It
@@ -30,9 +31,10 @@ from cadenza.llm.tokens import encoder, tokenizer_file
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-GROUPS = 32
-#: Documents longer than this share of a sequence are placed by fillings, the others where they fit best.
-LONG = 1 / 6
+GROUPS = 1024
+#: Documents longer than one of these shares of a sequence are placed by fillings, the others where they fit best.
+#: At one half a filling is a single document, so no plan needs more sequences than best fit alone.
+LONG = (1 / 4, 1 / 2)
 
 PLAN_COLUMNS = ("length", "first", "count", "sequence", "offset", "per_sequence")
 
@@ -61,6 +63,12 @@ def best_filling(sizes: list[int], left: list[int], capacity: int) -> list[int]:
 
 
 def plan_sequences(lengths: dict[int, int], capacity: int = SEQUENCE_TOKENS, groups: int = GROUPS) -> list[tuple]:
+    """The runs of :func:`grouped_plan` with the fewest sequences among the shares in ``LONG``."""
+    plans = [grouped_plan(lengths, capacity, groups, share) for share in LONG]
+    return min(plans, key=lambda runs: max((r[3] + -(-r[2] // r[5]) for r in runs), default=0))
+
+
+def grouped_plan(lengths: dict[int, int], capacity: int, groups: int, share: float) -> list[tuple]:
     """Runs that place every document; ``lengths`` has the number of documents of each length, 1 to ``capacity``.
 
     A run ``(length, first, count, sequence, offset, per_sequence)`` puts the
@@ -80,7 +88,7 @@ def plan_sequences(lengths: dict[int, int], capacity: int = SEQUENCE_TOKENS, gro
                 insort(free, size)
             rooms[size].append((sequence, count))
 
-    long = sorted((n for n in lengths if n > capacity * LONG), reverse=True)
+    long = sorted((n for n in lengths if n > capacity * share), reverse=True)
     ends = np.cumsum([lengths[n] for n in long]) if long else np.array([0])
     total = int(ends[-1])
     cuts = sorted({total * g // groups for g in range(groups + 1)})
@@ -108,7 +116,7 @@ def plan_sequences(lengths: dict[int, int], capacity: int = SEQUENCE_TOKENS, gro
             at = stop
         used += times
 
-    for n in sorted((n for n in lengths if n <= capacity * LONG), reverse=True):
+    for n in sorted((n for n in lengths if n <= capacity * share), reverse=True):
         first, count = 0, lengths[n]
         while count:
             i = bisect_left(free, n)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +53,13 @@ class Encoder:
         self.ids, self.ends = bytearray(), array("q", [0, 0])
 
     def _learn(self, words: list[str]) -> None:
-        """Ids of new words.  A word's final comma or full stop is a token of its own after a letter or digit."""
+        """Ids of new words.  A word's final comma or full stop is a token of its own after a letter or digit.
+
+        The word as the tokenizer sees it decides: composed and in lower case, some
+        letters, such as the Turkish capital with a dot, end in a mark of their own.
+        """
         found: dict[str, bytes] = {}
-        stems = [w[:-1] if w[-1] in ".,!?" and w[-2:-1].isalnum() else w for w in words]
+        stems = [w[:-1] if w[-1] in ".,!?" and normalize("NFC", w[:-1]).lower()[-1:].isalnum() else w for w in words]
         other = {w[-1] for w, stem in zip(words, stems) if w is not stem}
         for stem in stems:
             if stem not in found:

@@ -1,6 +1,7 @@
 import os
 import random
 from array import array
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
 import pytest
@@ -48,6 +49,26 @@ def test_plan_places_everything_in_few_sequences():
     assert plan_sequences({}, 4096) == []
 
 
+def best_fit_decreasing(lengths, capacity):
+    free, used = [], 0
+    for length in sorted(lengths.elements(), reverse=True):
+        at = bisect_left(free, length)
+        room = free.pop(at) if at < len(free) else capacity
+        used += room == capacity
+        if room > length:
+            insort(free, room - length)
+    return used
+
+
+def test_no_more_sequences_than_best_fit_decreasing():
+    rng = random.Random(2)
+    draws = [lambda: min(4096, int(rng.lognormvariate(7.5, 0.8)) + 1), lambda: rng.randint(1, 4096), lambda: rng.randint(820, 3000),
+             lambda: rng.choice([1000, 1500, 1596, 2500])]
+    for draw in draws:
+        lengths = Counter(draw() for _ in range(10_000))
+        assert placed(lengths, 4096) <= best_fit_decreasing(lengths, 4096)
+
+
 def test_packed_ids_are_those_of_the_tokenizer(spark, tokenizer):
     rows = documents(6, 60)
     reference = Tokenizer.from_file(tokenizer)
@@ -72,7 +93,11 @@ def test_packed_ids_are_those_of_the_tokenizer(spark, tokenizer):
 
 def test_words_are_encoded_as_in_the_whole_text(tokenizer):
     texts = ["Ünï ΑΣ. ΣΑΣ's a.b,c <|endoftext|> x<|endoftext|>,. don't 12,3.   é. ́a É, '. ..' a'.",
-             "<|ENDOFTEXT|> I'm. 're'd \x1c a\x85b   c", "ﬁ Å K ﷺ!? ½. ①, x².", "", "İstanbul ŉ ª ǅ ß ẞ"]
+             "<|ENDOFTEXT|> I'm. 're'd \x1c a\x85b   c", "ﬁ Å K ﷺ!? ½. ①, x².", "", "İstanbul ŉ ª ǅ ß ẞ", "BELEDİYESİ. GİTTİ, geldi"]
+    rng = random.Random(3)
+    letters = [c for c in map(chr, range(33, 0x2100)) if c.isprintable()] + list("İıŞşĞğ.,!?'") * 40
+    texts += [" ".join("".join(rng.choice(letters) for _ in range(rng.randint(1, 6))) + rng.choice(["", ".", ",", "!", "?"]) for _ in range(40))
+              for _ in range(200)]
     plain = Tokenizer.from_file(tokenizer)
     assert Encoder(tokenizer).encode(texts) == [array("I", plain.encode(t, add_special_tokens=False).ids).tobytes() for t in texts]
 
