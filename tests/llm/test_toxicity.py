@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cadenza.llm.toxicity import Grammar, held_out, learn_grammar, score_documents
+from cadenza.llm.toxicity import THRESHOLD, Grammar, drop_toxic, held_out, learn_grammar, score_documents
 
 
 def corpus(size=1500):
@@ -38,6 +38,34 @@ def test_where_an_insult_stands_counts():
     assert score("idiotic") == score("nonidiot") == score("")
 
 
+def test_the_clause_decides():
+    grammar = Grammar({"idiot": 1.5})
+    toxic = lambda text: grammar.score(grammar.evidence(text)) >= THRESHOLD
+    # Made-up sentences; each differs from a toxic one by its clause only.
+    assert toxic("You are an idiot, idiot.") and not toxic("The idiot of the play is no idiot.")
+    assert not toxic("You are not an idiot, idiot.") and not toxic("They said: you are an idiot.")
+    assert toxic("I will hurt you and stab you.") and not toxic("Too many knives hurt and stab.")
+    assert not toxic("I will never hurt you.") and not toxic("He wrote of those who burn wood.")
+
+
+def test_an_insult_does_not_mark_its_relatives(spark):
+    rows, labels = corpus(600)
+    rows = [(i, text + " worthless scum" * (i % 10 == 0)) for i, text in rows]
+    docs, marks = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    grammar = learn_grammar(docs, marks)
+    assert grammar.insult("worthless") > 0 and grammar.insult("worth") == grammar.insult("wort") == 0
+    assert any(entry.endswith("*") for entry in grammar.lexicon)
+
+
+def test_columns_that_clash(spark):
+    docs = spark.createDataFrame([(1, "you idiot, you idiot", "a", 5, 6), (2, None, "b", 7, 8)],
+                                 "doc_id long, text string, whole string, score int, predicted int")
+    grammar = Grammar({"idiot": 3.0})
+    assert [tuple(r) for r in drop_toxic(docs, grammar).collect()] == [(2, None, "b", 7, 8)]
+    scored = score_documents(docs, grammar)
+    assert scored.columns == docs.columns and [r.predicted for r in scored.collect()] == [1, 0]
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = spark.createDataFrame([(1, None, 5), (1, "", 6), (None, "you idiot " * 50_000, 7)], "doc_id long, text string, score2 int")
     none = spark.createDataFrame([], "doc_id long, toxic int")
