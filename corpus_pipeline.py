@@ -14,13 +14,13 @@ from cadenza.llm.packing import pack
 from cadenza.llm.simhash import drop_near_duplicates
 from cadenza.llm.tables import read, written
 from cadenza.llm.tokens import tokenizer_file
-from cadenza.llm.toxicity import held_out, learn_grammar, score_documents
+from cadenza.llm.toxicity import drop_toxic, held_out, learn_grammar
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the grammar, learned from the labels beside them, does not call toxic."""
     grammar = learn_grammar(docs, read(spark, sf_dir, "labels").where(~held_out()))
-    return score_documents(docs, grammar).where("predicted = 0").select(docs.columns)
+    return drop_toxic(docs, grammar)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
