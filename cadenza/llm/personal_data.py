@@ -3,9 +3,10 @@
 Strict patterns find e-mail addresses, IP addresses, card and phone numbers.
 Loose generators propose further spans, which may overlap: anything that holds
 an at sign, written out or not, and any run of digits with separators.  Trees
-boosted on the form of a span and the text around it learn which proposals look
-like strict finds, without seeing the details that the strict patterns check.
-Proposals that score as high as nearly all strict finds are added.
+boosted on the form of a span and the text around it tell personal data from
+dates, amounts and codes.  They learn from made-up examples of both, so a text
+gets the same spans in any corpus, and the score from which on a proposal counts
+is the one that keeps nearly all errors out among examples held back.
 
 Texts never leave the executors' JVMs: matches are marked in the text by one
 replacement and read back with their positions.
@@ -13,6 +14,8 @@ replacement and read back with their positions.
 
 from __future__ import annotations
 
+import random
+import re
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
@@ -38,10 +41,21 @@ PROPOSED = {
 KINDS = (*STRICT, *PROPOSED)
 CONTEXT = 24
 HINTS = ("(?i)mail", "(?i)phone|call|tel|mobil", "(?i)card|visa|kredit|carte|tarjeta", r"(?i)\bip\b|host|server", r"[A-Za-z]$", r"\+$")
-#: Most proposals that the trees are fitted on.
-SAMPLE = 50_000
-#: Share of strict finds that score below the threshold for added spans.
-BELOW = 0.1
+#: Made-up examples of each form, and the share of personal data wanted among held-back examples above the threshold.
+EXAMPLES = 60
+PRECISION = 0.98
+#: Text before a span, its form (w: a word, 9: a digit) and text after it.
+PERSONAL = (
+    ("please mail ", "w99(at)w.w(dot)com", " today"), ("e-mail: ", "w.w [at] w [dot] org", ""), ("write to ", "w@ w.w", " or"), ("contact ", "w (at) w-w.net", "."),
+    ("mail ", "w.w99(at)w.w", ","), ("call ", "(999) 999-9999", " now"), ("Tel. ", "0999/9999999", ""), ("phone ", "999-999-9999", " or"),
+    ("mobil: ", "0999 999 9999", "."), ("telefono ", "99 99 99 99 99", ","), ("my card is ", "9999.9999.9999.9999", " and"), ("visa ", "9999/9999/9999/9999", ""),
+)
+OTHER = (
+    ("the part x", "999999", "y is"), ("code y", "9999999", "z is new"), ("on ", "2099-99-99", ", the"), ("from ", "99.99.2099", " to"), ("ISBN ", "978-9-99-999999-9", ""),
+    ("about ", "9 999 999", " people"), ("worth ", "9.999.999", " euros"), ("order ", "9999999999", " of"), ("version ", "99.9.99.9.9", " of"),
+    ("in ", "1999-2099 2099", ""), ("between ", "1999 2099", " and"), ("number ", "99999999", ";"), ("at ", "99.9999 99.9999", " north"), ("", "9999999999999999", "e"),
+    ("def f ", "w @ w.w", " = w"), ("see ", "w@w.w", "(x)"),
+)
 
 
 def marked_spans(text: Column, pattern: str) -> Column:
@@ -96,35 +110,36 @@ def _features(match: Column, before: Column, after: Column) -> dict[str, Column]
     return form | hints | {"letter_after": after.rlike("^[A-Za-z]").cast("double")}
 
 
-def boosted_spans(proposals: DataFrame, sample: int = SAMPLE, below: float = BELOW) -> DataFrame:
-    """Proposals that look like strict finds without being one: ``row``, ``kind``, ``start``, ``end``.
-
-    ``proposals`` has ``strict``: whether a strict find overlaps.  The trees
-    are fitted on at most ``sample`` of them; with fewer than 20 of either
-    sort nothing is added.  An added span must score no lower than all but
-    ``below`` of the strict finds, and at least one half.
-    """
-    table = written(proposals.select("row", "match", "start", "end", F.col("strict").cast("double").alias("label"),
-                                     *[c.alias(n) for n, c in _features(F.col("match"), F.col("before"), F.col("after")).items()]),
-                    "proposals")
-    names = table.columns[5:]
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(table)
-    drawn = vectors.orderBy(F.xxhash64("match", "start"), "row").limit(sample)
-    sorts = drawn.agg(F.count(F.when(F.col("label") == 1, 1)), F.count(F.when(F.col("label") == 0, 1))).first()
-    empty = table.select("row", F.lit("email").alias("kind"), "start", "end").limit(0)
-    if min(sorts) < 20:
-        return empty
-    # Each half is scored by trees fitted on the other, so no proposal is judged by its own label.
-    half = F.pmod(F.xxhash64("match", "start"), F.lit(2))
-    trees = GBTClassifier(maxIter=5, maxDepth=3, minInstancesPerNode=10, seed=7)
-    scored = reduce(DataFrame.unionByName, [
-        trees.fit(drawn.where(half != h).select("features", "label")).transform(vectors.where(half == h)) for h in (0, 1)])
-    scored = written(scored.withColumn("score", vector_to_array("probability")[1]).select("row", "match", "start", "end", "label", "score"), "scores")
-    least = scored.where("label = 1").agg(F.percentile_approx("score", below, 1000)).first()[0]
+def made_up_examples(each: int = EXAMPLES, seed: int = 7) -> list[tuple]:
+    """``match``, ``before``, ``after``, ``label`` (1.0: personal) and ``held`` (kept from fitting), by the forms above."""
+    draw = random.Random(seed)
+    word = lambda: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(draw.randint(2, 9)))
+    rows = []
+    for label, forms in ((1.0, PERSONAL), (0.0, OTHER)):
+        for before, form, after in forms:
+            for n in range(each):
+                match = re.sub(r"\bw|9", lambda m: str(draw.randint(0, 9)) if m[0] == "9" else word(), form)
+                rows.append((match, draw.choice([before, before, f"{word()} {before}"]), after, label, n % 3 == 0))
+    return rows
+
+
+def _with_features(spans: DataFrame) -> DataFrame:
+    features = _features(F.col("match"), F.col("before"), F.col("after"))
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(spans.withColumns(features))
+
+
+def boosted_spans(proposals: DataFrame, precision: float = PRECISION) -> DataFrame:
+    """The ``proposals`` (``row``, ``start``, ``end``, ``match``, ``before``, ``after``) that are personal data: ``row``, ``kind``, ``start``, ``end``."""
+    examples = _with_features(proposals.sparkSession.createDataFrame(made_up_examples(), "match string, before string, after string, label double, held boolean"))
+    score = vector_to_array("probability")[1].alias("score")
+    trees = GBTClassifier(maxIter=10, maxDepth=4, minInstancesPerNode=5, seed=7).fit(examples.where("not held").select("features", "label"))
+    held = sorted(map(tuple, trees.transform(examples.where("held")).select(score, "label").collect()), reverse=True)  # a fixed number of rows
+    right = [sum(label for _, label in held[:n]) / n for n in range(1, len(held) + 1)]
+    least = max(0.5, min((s for (s, _), share in zip(held, right) if share >= precision), default=1.0))
     digits = F.length(F.regexp_replace("match", "[^0-9]", ""))
     kind = (F.when(F.col("match").rlike(r"@|\(at\)|\[at\]"), "email").when(F.col("match").rlike(r"^[0-9]+(\.[0-9]+){3}$"), "ip")
             .when(digits >= 13, "card").otherwise("phone"))
-    return scored.where((F.col("label") == 0) & (F.col("score") >= max(least, 0.5))).select("row", kind.alias("kind"), "start", "end")
+    return trees.transform(_with_features(proposals)).where(score >= least).select("row", kind.alias("kind"), "start", "end")
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -148,12 +163,14 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         "marked",
     )
     found = written(_found(texts).where(_valid(F.col("kind"), F.col("match"))), "found")
-    strict = found.where(F.col("kind").isin(*STRICT)).select("row", "kind", "start", "end")
-    loose = found.where(F.col("kind").isin(*PROPOSED))
-    known = strict.select(F.col("row").alias("of"), F.col("start").alias("from"), F.col("end").alias("to")).distinct()
-    overlap = (F.col("row") == F.col("of")) & (F.col("start") < F.col("to")) & (F.col("end") > F.col("from"))
-    proposals = loose.join(known, overlap, "left_semi").withColumn("strict", F.lit(True)).unionByName(
-        loose.join(known, overlap, "left_anti").withColumn("strict", F.lit(False)))
+    is_strict = F.col("kind").isin(*STRICT)
+    strict = found.where(is_strict).select("row", "kind", "start", "end")
+    # A proposal overlaps a strict find that starts before it and ends behind its start, or starts inside it.
+    by_start = Window.partitionBy("row").orderBy("start")
+    reached = F.max(F.when(is_strict, F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    following = F.min(F.when(is_strict, F.col("start"))).over(by_start.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    apart = F.coalesce(reached <= F.col("start"), F.lit(True)) & F.coalesce(following >= F.col("end"), F.lit(True))
+    proposals = found.withColumn("apart", apart).where(~is_strict & F.col("apart"))
     spans = strict.withColumn("strict", F.lit(True)).unionByName(boosted_spans(proposals).withColumn("strict", F.lit(False)))
     order = F.array_position(F.array(*map(F.lit, STRICT)), F.col("kind"))
     each = F.sort_array(F.collect_list(F.struct(order.alias("at"), "start", "end", "kind", "strict")))

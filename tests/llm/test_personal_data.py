@@ -57,5 +57,20 @@ def test_likely_finds_are_added(spark):
     assert not any(result[i].spans for i in range(200, 400))
 
 
+def test_a_text_gets_the_same_spans_in_any_table(spark):
+    # Made-up contacts that the strict patterns miss, and numbers that are none.
+    texts = ["please mail jo12.x(at)mail.example(dot)com today", "call (555) 218-6543 now", "on 2021-04-05, about 1 200 000 people came"]
+    small = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    large = small.unionByName(spark.range(3, 500).select("id", F.concat(F.lit("mail a"), "id", F.lit("@b.example 10.0.0.1"))).toDF("doc_id", "text"))
+    first, second = ({r.doc_id: [tuple(s) for s in r.spans] for r in find_personal_data(t).where("doc_id < 3").collect()} for t in (small, large))
+    assert first == second == {0: [("email", 12, 42)], 1: [("phone", 6, 19)], 2: []}
+
+
+def test_a_text_with_very_many_finds(spark):
+    # A made-up list of 5,000 addresses.
+    docs = spark.createDataFrame([(1, "a@b.example " * 5_000)], "doc_id long, text string")
+    assert len(find_personal_data(docs).first().strict) == 5_000
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
