@@ -11,10 +11,11 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.operators import affinity, approx, churn, customers, demographics, geography, payments, products, quality, staff
 from cadenza.plans.workspace import work_dir
-from cadenza.sources.tables import read_store, read_table, write_table
+from cadenza.sources.tables import read_store, read_table, table_path, write_table
 
 
 def _store(spark: SparkSession, root: str):
@@ -384,6 +385,10 @@ def churn_risk_factors(spark: SparkSession, root: str) -> DataFrame:
         _store(spark, root), read_table(spark, root, "buyer_profile"), read_table(spark, root, "payment"))
 
 
+def regional_churn_factors(spark: SparkSession, root: str) -> DataFrame:
+    return demographics.regional_churn_factors(_store(spark, root), read_table(spark, root, "buyer_profile"))
+
+
 # Patterns
 def genre_bundles(spark: SparkSession, root: str) -> DataFrame:
     from cadenza.operators import patterns
@@ -410,3 +415,24 @@ def sales_mart(spark: SparkSession, root: str) -> DataFrame:
     from cadenza.sources.sales_mart import publish_sales_mart
 
     return publish_sales_mart(spark, root, work_dir(spark, "sales_mart", _run_key(root)))
+
+
+def buyer_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers' states at each month's end, written to the work folder by month; a rerun replaces them."""
+    from cadenza.operators import targeting
+
+    snapshots = targeting.buyer_snapshots(_store(spark, root))
+    target = table_path(work_dir(spark, "buyer_snapshots", _run_key(root)), "buyer_snapshots")
+    # Every month holds all earlier buyers, so a month is dealt to several tasks.
+    dealt = snapshots.repartition("month", F.pmod("customer_id", F.lit(16)))
+    dealt.write.mode("overwrite").partitionBy("month").parquet(target)
+    return spark.read.schema(snapshots.schema).parquet(target).select(snapshots.columns)
+
+
+def win_back_offers(spark: SparkSession, root: str) -> DataFrame:
+    """The mailing list for lapsed buyers, written to the work folder; a rerun replaces it."""
+    from cadenza.operators import targeting
+
+    offers = targeting.win_back_offers(_store(spark, root))
+    return spark.read.schema(offers.schema).parquet(
+        write_table(offers, work_dir(spark, "win_back_offers", _run_key(root)), "offers"))

@@ -14,14 +14,19 @@ from cadenza.sources.tables import Store
 OLDEST = 110
 
 
-def age_from(birth_date: str, on: Column) -> Column:
-    """The ten-year age group on a date, by its lowest age; NULL for a missing or impossible birth date.
+def age(birth_date: str, on: Column) -> Column:
+    """Completed years on a date; NULL for a missing or impossible birth date.
 
     A birthday of 29 February falls on 1 March in other years.
     """
     born, day = F.col(birth_date), lambda d: F.month(d) * 100 + F.dayofmonth(d)
-    age = F.year(on) - F.year(born) - (day(on) < day(born)).cast("int")
-    return F.when((born <= on) & (age <= OLDEST), age - age % 10)
+    years = F.year(on) - F.year(born) - (day(on) < day(born)).cast("int")
+    return F.when((born <= on) & (years <= OLDEST), years)
+
+
+def age_from(birth_date: str, on: Column) -> Column:
+    """The ten-year age group on a date, by its lowest age."""
+    return age(birth_date, on) - age(birth_date, on) % 10
 
 
 def _traits(t: Store, profile: DataFrame) -> DataFrame:
@@ -78,3 +83,34 @@ def churn_risk_factors(t: Store, profile: DataFrame, payment: DataFrame, thresho
     share = ratio("at_risk", "customers")
     overall = ratio(F.sum("at_risk").over(everyone), F.sum("customers").over(everyone))
     return counts.select("factor", "value", "customers", "at_risk", share.alias("at_risk_share"), F.try_divide(share, overall).alias("lift"))
+
+
+def regional_churn_factors(t: Store, profile: DataFrame) -> DataFrame:
+    """How churn in a city goes with the age, gender, spending and habits of its buyers.
+
+    Considers the buyers of :func:`cadenza.operators.churn.segment_churn_risk`;
+    a region is their country and city.  Each factor is a mean over a region's
+    buyers: age in years, share of women among those of known gender, and spend
+    and number of orders up to a year before the latest invoice.  Every region
+    counts alike.  Columns: factor, regions (those where it is known),
+    correlation (Pearson's, of factor and share at risk; NULL if either is the
+    same everywhere).
+    """
+    latest = F.to_date(t.invoice.agg(F.max("invoice_date")).scalar())
+    known = profile.select("customer_id", age("birth_date", latest).alias("age"),
+                           (normalised("gender") == "female").cast("int").alias("female"))
+    cents = (F.col("spent") * 100).cast("long")  # whole numbers, so that equal means are equal
+    regions = (buyers_at_risk(t).join(t.buyer.select("customer_id", "country", "city"), "customer_id")
+               .join(known, "customer_id", "left").groupBy("country", "city")
+               .agg(F.avg("at_risk").alias("churn"), F.avg("age").alias("age"), F.avg("female").alias("female"),
+                    F.avg(cents).alias("spend"), F.avg("orders").alias("orders")))
+
+    def measured(factor: str) -> Column:
+        churn = F.when(F.col(factor).isNotNull(), F.col("churn"))
+        varies = (F.min(factor) < F.max(factor)) & (F.min(churn) < F.max(churn))
+        correlation = F.try_divide(F.covar_pop(factor, "churn"), F.stddev_pop(factor) * F.stddev_pop(churn))
+        return F.struct(F.lit(factor).alias("factor"), F.count(factor).alias("regions"),
+                        F.when(varies, correlation).alias("correlation"))
+
+    factors = regions.agg(F.array(*[measured(f) for f in ("age", "female", "spend", "orders")]).alias("factors"))
+    return factors.select(F.inline("factors"))

@@ -1,6 +1,5 @@
 """Restart-safety of the streaming jobs and of the batch line merge, on small rows built here."""
 
-import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -8,7 +7,8 @@ from pyspark.sql import functions as F
 from cadenza.sources.tables import SCHEMAS
 from cadenza.sources.upsert import finished_batches, upsert_invoice_lines
 from cadenza.streaming import jobs
-from tests.fixture import INVOICES, LINES, d
+from cadenza.streaming.running import batch_path
+from tests.fixture import INVOICES, LINES, d, small_store
 
 LINE_ROWS = [(a, b, c, Decimal(p), q) for a, b, c, p, q in LINES]
 
@@ -47,6 +47,45 @@ def test_daily_revenue_counts_late_rows_in_their_day(spark, scratch):
     assert len(got) == 5
 
 
+def _invoices(spark, rows):
+    return spark.createDataFrame([tuple(r.get(f.name) for f in SCHEMAS["invoice"].fields) for r in rows], SCHEMAS["invoice"])
+
+
+def test_invoices_added_while_the_stream_runs_are_found(spark, scratch):
+    landing, target, heads = f"{scratch}/landing", f"{scratch}/target", f"{scratch}/invoice"
+    _invoices(spark, INVOICES[:1]).write.parquet(heads)
+    _drop(spark, [r for r in LINE_ROWS if r[1] in (1, 2)], landing)  # invoice 2 has no header yet
+    days = lambda: {str(r["day"]): (r["revenue"], r["lines"], r["orders"])
+                    for r in jobs.read_daily_revenue(spark, target, spark.read.parquet(heads)).collect()}
+    running = jobs.daily_revenue(spark, landing, spark.read.parquet(heads), target, once=False)
+    try:
+        for query in running:
+            query.processAllAvailable()
+        assert days() == {"2017-01-01": (Decimal("6.00"), 3, 1)}
+        _invoices(spark, INVOICES[1:3]).write.mode("append").parquet(heads)
+        _drop(spark, [r for r in LINE_ROWS if r[1] == 3], landing)
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert days() == {"2017-01-01": (Decimal("6.00"), 3, 1), "2020-05-31": (Decimal("7.00"), 3, 1),
+                      "2017-06-01": (Decimal("2.00"), 1, 1)}
+
+
+def test_genre_revenue_follows_the_catalogue(spark, scratch):
+    # Track 1 costs nothing known in line 90; track 999 is unknown, track 4's genre is missing.
+    t = small_store(spark, genre=[{"genre_id": 1, "name": "Rock"}, {"genre_id": 2, "name": None}])
+    landing, target = f"{scratch}/landing", f"{scratch}/target"
+    _drop(spark, LINE_ROWS[5:] + [(90, 77, 1, None, 3), (91, 1, 999, Decimal("1.00"), 1)], landing)
+    jobs.genre_revenue(spark, landing, t.track, t.genre, target)
+    _drop(spark, LINE_ROWS[:7], landing)  # late, and two of them again
+    got = sorted(tuple(r) for r in jobs.genre_revenue(spark, landing, t.track, t.genre, target).collect())
+    assert got == [(1, "Rock", 6, 9, Decimal("10.00")), (2, None, 3, 3, Decimal("6.00"))]
+    moved = t.track.withColumn("genre_id", F.lit(2).cast("long"))
+    assert [r.lines for r in jobs.read_genre_revenue(spark, target, moved, t.genre).collect()] == [10]
+
+
 def test_ingest_keeps_each_id_once(spark, scratch):
     inv_rows = [tuple(r.get(f.name) for f in SCHEMAS["invoice"].fields) for r in INVOICES]
     heads = spark.createDataFrame(inv_rows, SCHEMAS["invoice"])
@@ -104,7 +143,7 @@ def test_merge_rewrites_only_touched_blocks(spark, scratch):
 
 def _log_batch(spark, table, batch_id, rows):
     df = spark.createDataFrame(rows, "k long, units long, tag string")
-    df.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    df.coalesce(1).write.mode("overwrite").parquet(batch_path(spark, table, batch_id))
 
 
 def _newest_by_brute_force(batches):
@@ -150,10 +189,13 @@ def test_compacted_read_skips_batches_before_the_snapshot(spark, scratch):
     _log_batch(spark, table, 1, [(1, 2, "b")])
     compact_running(spark, table, ["k"], upto=1)
     _log_batch(spark, table, 2, [(2, 9, "c")])
-    plan = read_running(spark, table, ["k"])._jdf.queryExecution().executedPlan().toString()
-    # The log is pruned to the batches after the snapshot, which is read in their place.
-    assert re.search(r"PartitionFilters: \[[^\]]*\(batch_id#\d+ > 1\)", plan)
-    assert "running.snapshots/upto=1" in plan
+    read = read_running(spark, table, ["k"])
+    # Only the snapshot and the folder of the batches after it are listed, not the log's older part.
+    folders = {f.split("/running")[1].rsplit("/", 1)[0] for f in read.inputFiles()}
+    assert folders == {".snapshots/upto=1", "/after=1/batch_id=2"}
+    # A batch written again after its snapshot belongs to that snapshot and changes nothing.
+    _log_batch(spark, table, 1, [(1, 2, "b")])
+    assert {r["k"]: r["units"] for r in read_running(spark, table, ["k"]).collect()} == {1: 2, 2: 9}
 
 
 def test_stream_compacting_every_batch_resumes_exactly(spark, scratch):
