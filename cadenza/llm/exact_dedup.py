@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.tables import read, written
+from cadenza.llm.tables import read, with_facts, written
 
 BLOCK_CHARS = 16_384
 
@@ -35,8 +35,9 @@ def _named(df: DataFrame, keys: list[str]) -> DataFrame:
 
     ``df`` comes from a written table, so the order and the numbers are the same on a retry.
     """
-    names = df.select(*keys).distinct().orderBy(*keys).withColumn("name", F.monotonically_increasing_id())
-    return written(df.join(names, keys).drop(*keys), "names")
+    distinct = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("times"))
+    names = written(distinct.orderBy(*keys).withColumn("name", F.monotonically_increasing_id()), "named")
+    return written(with_facts(df, names, keys).drop(*keys), "names")
 
 
 def _ties(blocks: DataFrame) -> DataFrame:
@@ -106,8 +107,9 @@ def group_copies(
 
     members = written(whole.join(rows, "row"), "identities")
     last = F.max(F.struct("doc_id", "row"))
-    groups = members.groupBy("n", "name").agg(last.alias("last"), F.count(F.lit(1)).alias("group_size"))
-    return members.join(groups, ["n", "name"]).select(
+    size = F.count(F.lit(1))
+    groups = written(members.groupBy("n", "name").agg(last.alias("last"), size.alias("group_size"), size.alias("times")), "groups")
+    return with_facts(members, groups, ["n", "name"]).select(
         "doc_id",
         F.col("last.doc_id").alias("keep_id"),
         "group_size",

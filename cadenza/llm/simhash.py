@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cadenza.llm.components import connected_components
-from cadenza.llm.tables import read, written
+from cadenza.llm.tables import read, with_facts, written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -84,11 +84,12 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def rooted_fingerprints(prints: DataFrame, first: Column, max_bits: int = MAX_BITS) -> DataFrame:
-    """Every distinct ``fingerprint`` with the smallest ``first`` of its rows and its ``component``, the smallest fingerprint it reaches."""
-    distinct = written(prints.groupBy("fingerprint").agg(F.min(first).alias("first")), "distinct-fingerprints")
+    """Every distinct ``fingerprint`` with its number of rows (``times``), their smallest ``first`` and its ``component``, the smallest fingerprint it reaches."""
+    distinct = written(prints.groupBy("fingerprint").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("times")),
+                       "distinct-fingerprints")
     reached = connected_components(near_links(distinct.select("fingerprint"), max_bits))
     return written(distinct.join(reached, distinct["fingerprint"] == reached["node"], "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")), "rooted")
+        "fingerprint", "times", "first", F.coalesce("component", "fingerprint").alias("component")), "rooted")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -103,8 +104,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     prints = written(fingerprints(documents.select("doc_id", "text"), shingle_words), "fingerprints")
     rooted = rooted_fingerprints(prints, F.col("doc_id"), max_bits)
     smallest = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = written(rooted.join(smallest, "component").select("fingerprint", "component_id"), "components")
-    return prints.join(groups, "fingerprint").select(
+    groups = written(rooted.join(smallest, "component").select("fingerprint", "times", "component_id"), "components")
+    return with_facts(prints, groups, ["fingerprint"]).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
