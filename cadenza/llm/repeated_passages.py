@@ -61,12 +61,38 @@ def _as_values(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows).view(f"V{rows.shape[1]}").ravel()
 
 
+def string_ranks(text: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """For each position of ``at``, how many of the strings of ``size`` bytes there are smaller than its own.
+
+    The strings are told apart word by word, and only tied ones go on to their
+    next word, so no string is ever copied and memory follows their number.
+    """
+    width = 8 if size >= 8 else 1
+    words = np.ndarray(len(text) - width + 1, dtype=f">u{width}", buffer=np.ascontiguousarray(text), strides=(1,))
+    ranks, tied = np.zeros(len(at), dtype=np.int64), np.arange(len(at))
+    for offset in [*range(0, size - width, width), size - width]:
+        if not len(tied):
+            break
+        word = words[at[tied] + offset].astype(np.uint64)
+        order = np.lexsort((word, ranks[tied]))
+        tied, word = tied[order], word[order]
+        group = ranks[tied]
+        new_group = np.diff(group, prepend=-1) != 0
+        new = new_group | np.concatenate([[True], word[1:] != word[:-1]])
+        place = np.arange(len(tied))
+        first = np.maximum.accumulate(np.where(new, place, 0))
+        ranks[tied] = group + first - np.maximum.accumulate(np.where(new_group, place, 0))
+        alone = new & np.append(new[1:], True)
+        tied = tied[~alone]
+    return ranks
+
+
 def repeated_windows(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """For each of ``starts``, whether the ``length`` bytes from there equal those from another start."""
-    inner = _windows(text, length - PERIOD)
-    sampled = np.flatnonzero(np.isin(np.arange(len(inner)) % PERIOD, COVER))
-    ranks = np.zeros(len(inner), dtype=np.int64)
-    ranks[sampled] = np.unique(_as_values(inner[sampled]), return_inverse=True)[1]
+    inner = max(0, len(text) - (length - PERIOD) + 1)
+    sampled = np.concatenate([np.arange(c, inner, PERIOD) for c in COVER])
+    ranks = np.zeros(inner, dtype=np.int64)
+    ranks[sampled] = string_ranks(text, sampled, length - PERIOD)
     shifts, ends = _shifts(), _windows(text, PERIOD)
     repeated = np.zeros(len(starts), dtype=bool)
 

@@ -1,10 +1,11 @@
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from cadenza.llm.repeated_passages import COVER, PERIOD, remove_repeated, repeated_windows
+from cadenza.llm.repeated_passages import COVER, PERIOD, remove_repeated, repeated_windows, string_ranks
 from tests.llm.corpus import SCHEMA, documents
 
 
@@ -62,3 +63,21 @@ def test_the_cover_settles_every_pair():
             places[text[i:i + length].tobytes()].append(i)
         expected = [len(places[text[i:i + length].tobytes()]) > 1 for i in starts]
         assert repeated_windows(text, starts, length).tolist() == expected
+
+
+@pytest.mark.parametrize("size", [3, 8, 13, 33])
+def test_string_ranks_follow_byte_order(size):
+    text = bytes(random.Random(size).choices([0, 97, 255], k=300)) * 2
+    at = np.arange(0, len(text) - size + 1, 2)
+    strings = [text[i:i + size] for i in at]
+    ranks = string_ranks(np.frombuffer(text, dtype=np.uint8), at, size)
+    assert ranks.tolist() == [sum(other < s for other in strings) for s in strings]
+
+
+def test_memory_of_a_task_does_not_follow_the_length_of_strings():
+    text = np.random.default_rng(3).integers(97, 101, 1 << 20, dtype=np.uint8)
+    tracemalloc.start()
+    repeated_windows(text, np.arange(0, len(text) - 199, 50))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 45 * len(text)
