@@ -38,8 +38,7 @@ BLOCK = 512
 #: Wanted share of pairs at exactly the similarity asked for; nearer pairs are found more often.
 RECALL = 0.97
 PLANES = 62
-#: Vectors from which mean directions are taken, about so many in all, and most passes however much vectors share.
-CENTRE_SAMPLE = 100_000
+#: Most passes however much vectors share.
 MOST_PASSES = 256
 SEED = 11
 #: Groups of up to this many vectors are compared whole, several in one task.
@@ -62,11 +61,10 @@ def similarity_left(similarity: float, shared: float) -> float:
     return max(0.0, 1 - (1 - similarity) / max(1 - shared, 1e-9))
 
 
-def _centres(vectors: DataFrame, number: int) -> DataFrame:
+def _centres(vectors: DataFrame) -> DataFrame:
     """The mean unit vector of each ``label`` and ``dims``, ``centre``, and its squared length, ``shared``."""
-    drawn = F.pmod(F.xxhash64("class"), F.lit(max(1, number // CENTRE_SAMPLE))) == 0
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v))
-    each = vectors.where(drawn).withColumn("length", length).select(
+    each = vectors.withColumn("length", length).select(
         "label", F.size("vector").alias("dims"), F.posexplode(F.transform("vector", lambda v: v / F.col("length"))).alias("at", "x"))
     means = each.groupBy("label", "dims", "at").agg(F.avg("x").alias("x"))
     in_order = F.array_sort(F.collect_list(F.struct("at", "x")))
@@ -132,7 +130,7 @@ def similar_pairs(vectors: DataFrame, similarity: float = SIMILARITY, block: int
     number, dims = vectors.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     if not number:
         return vectors.select(F.col("class").alias("a"), F.col("class").alias("b")).limit(0)
-    centres = _centres(vectors, number)
+    centres = _centres(vectors)
     sizes = vectors.groupBy("label", F.size("vector").alias("dims")).count().join(centres, ["label", "dims"], "left")
     # One row per hundredth of shared length at most.
     kinds = sizes.groupBy(F.round(F.coalesce("shared", F.lit(0.0)), 2).alias("shared")).agg(F.max("count").alias("most")).collect()
