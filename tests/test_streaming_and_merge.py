@@ -47,6 +47,16 @@ def test_daily_revenue_counts_late_rows_in_their_day(spark, scratch):
     assert len(got) == 5
 
 
+def _batches(spark, table):
+    return spark.read.parquet(table).select("batch_id").distinct().count()
+
+
+def test_small_files_of_lines_share_a_batch(spark, scratch):
+    _lines(spark, LINE_ROWS * 2).repartition(20).write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/landing")
+    jobs.track_sales(spark, f"{scratch}/landing", f"{scratch}/target")
+    assert _batches(spark, f"{scratch}/target/by_track/after=-1") == 1
+
+
 def _invoices(spark, rows):
     return spark.createDataFrame([tuple(r.get(f.name) for f in SCHEMAS["invoice"].fields) for r in rows], SCHEMAS["invoice"])
 
