@@ -99,3 +99,15 @@ def test_market_reports_shuffle_the_lines_once(spark, data_dir, name):
     per_track = next(i for i, op in enumerate(above_scan) if op.startswith("HashAggregate(keys=[track_id"))
     shuffles = [op for op in above_scan[:per_track] if op.startswith("Exchange")]
     assert len(shuffles) == 1 and shuffles[0].startswith("Exchange hashpartitioning(invoice_id")
+
+
+def test_market_lines_are_spread_by_their_number(spark, monkeypatch):
+    from cadenza.plans import facts
+    from tests.fixture import small_store
+
+    store = small_store(spark)
+    want = sorted(facts.market_lines(store, "USA", "total").collect())
+    monkeypatch.setattr(facts, "LINES_PER_TASK", 1)
+    spread = facts.market_lines(store, "USA", "total")
+    assert want and sorted(spread.collect()) == want
+    assert spread.rdd.getNumPartitions() > store.invoice_line.count()
