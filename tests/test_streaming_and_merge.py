@@ -250,3 +250,36 @@ def test_random_compactions_match_the_whole_log(spark):
                 compact_running(spark, table, ["k"], upto=b)
             got = {r["k"]: (r["units"], r["tag"]) for r in read_running(spark, table, ["k"]).collect()}
             assert got == _newest_by_brute_force(batches), (seed, b)
+
+
+def test_streams_keep_state_for_ids_only(spark, scratch):
+    import os
+
+    invoice = small_store(spark).invoice
+    _drop(spark, LINE_ROWS, f"{scratch}/lines")
+    invoice.coalesce(1).write.parquet(f"{scratch}/heads")
+    jobs.daily_revenue(spark, f"{scratch}/lines", invoice, f"{scratch}/out")
+    jobs.buyer_activity(spark, f"{scratch}/heads", f"{scratch}/out")
+    for name in ("by_invoice", "by_buyer"):
+        assert [f for f in os.listdir(f"{scratch}/out/_progress/{name}/state") if f.isdigit()] == ["0"]
+
+
+def test_totals_of_batches_add_up_across_snapshots(spark, scratch):
+    from cadenza.streaming.running import file_stream, read_running, run_running_totals
+
+    landing, table, merge = f"{scratch}/landing", f"{scratch}/by_track", {"units": F.sum, "last": F.max}
+
+    def run():
+        lines = file_stream(spark, landing, SCHEMAS["invoice_line"]).dropDuplicates(["invoice_line_id"])
+        totals = [F.sum("quantity").alias("units"), F.max("invoice_line_id").alias("last")]
+        run_running_totals(lines, table, f"{scratch}/_progress", ["track_id"], totals, merge, compact_every=1)
+        return {r["track_id"]: (r["units"], r["last"]) for r in read_running(spark, table, ["track_id"], merge).collect()}
+
+    _drop(spark, LINE_ROWS[:4], landing)
+    run()
+    _drop(spark, LINE_ROWS[2:], landing)  # two lines are delivered again
+    want = {}
+    for line, _, track, _, quantity in {r[0]: r for r in LINE_ROWS}.values():
+        units, last = want.get(track, (0, 0))
+        want[track] = (units + quantity, max(last, line))
+    assert run() == want
