@@ -111,3 +111,18 @@ def test_market_lines_are_spread_by_their_number(spark, monkeypatch):
     spread = facts.market_lines(store, "USA", "total")
     assert want and sorted(spread.collect()) == want
     assert spread.rdd.getNumPartitions() > store.invoice_line.count()
+
+
+@pytest.mark.parametrize("distinct", [False, True])
+def test_spread_market_lines_are_never_sorted(spark, monkeypatch, distinct):
+    from cadenza.plans import facts
+    from tests.fixture import small_store
+
+    store = small_store(spark)
+    if distinct:
+        store = store.with_tables(invoice_line=store.invoice_line.distinct(), lines_distinct=True)
+    want = sorted(facts.market_lines(store, "USA", "total").collect())
+    monkeypatch.setattr(facts, "LINES_PER_TASK", 1)
+    spread = facts.market_lines(store, "USA", "total")
+    assert want and sorted(spread.collect()) == want
+    assert "SortMergeJoin" not in plan(spread)
