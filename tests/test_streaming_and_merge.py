@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cadenza.sources.tables import SCHEMAS
 from cadenza.sources.upsert import finished_batches, upsert_invoice_lines
-from cadenza.streaming import jobs
+from cadenza.streaming import jobs, running
 from cadenza.streaming.running import batch_path
 from tests.fixture import INVOICES, LINES, d, small_store
 
@@ -57,6 +57,11 @@ def test_small_files_of_lines_share_a_batch(spark, scratch):
     assert _batches(spark, f"{scratch}/target/by_track/after=-1") == 1
 
 
+def test_a_full_batch_gives_every_part_of_the_state_enough_to_do():
+    parts = 200  # Spark's default; each costs time in every batch, however few rows it gets
+    assert running.MAX_BYTES_PER_TRIGGER / parts >= 16 << 20
+
+
 def _invoices(spark, rows):
     return spark.createDataFrame([tuple(r.get(f.name) for f in SCHEMAS["invoice"].fields) for r in rows], SCHEMAS["invoice"])
 
