@@ -126,3 +126,21 @@ def test_spread_market_lines_are_never_sorted(spark, monkeypatch, distinct):
     spread = facts.market_lines(store, "USA", "total")
     assert want and sorted(spread.collect()) == want
     assert "SortMergeJoin" not in plan(spread)
+
+
+@pytest.mark.parametrize("name", ["genre_sales_rank"])
+def test_sums_of_many_tracks_keep_a_stated_number_of_tasks(spark, monkeypatch, name):
+    from cadenza.operators import products
+    from cadenza.plans import facts
+    from tests.fixture import small_store
+
+    store, report = small_store(spark), getattr(products, name)
+    want = rows(report(store).collect())
+    monkeypatch.setattr(facts, "LINES_PER_TASK", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a catalogue too large to broadcast
+    try:
+        spread = report(store)
+        assert want and rows(spread.collect()) == want
+        assert re.search(r"hashpartitioning\(track_id#\d+L, \d+\), REPARTITION_BY_NUM", plan(spread))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
