@@ -128,7 +128,7 @@ def test_spread_market_lines_are_never_sorted(spark, monkeypatch, distinct):
     assert "SortMergeJoin" not in plan(spread)
 
 
-@pytest.mark.parametrize("name", ["genre_sales_rank", "genre_sales_share"])
+@pytest.mark.parametrize("name", ["genre_sales_rank", "genre_sales_share", "top_genre_artists"])
 def test_sums_of_many_tracks_keep_a_stated_number_of_tasks(spark, monkeypatch, name):
     from cadenza.operators import products
     from cadenza.plans import facts
