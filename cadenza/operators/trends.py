@@ -3,11 +3,11 @@ the yearly revenue of each media type (format), and each genre's yearly revenue,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import line_amount, money, ratio
-from cadenza.plans.facts import basket_totals, distinct_lines
+from cadenza.plans.facts import basket_totals, dealt, distinct_lines, invoice_tasks
 from cadenza.sources.tables import Store
 
 
@@ -133,28 +133,41 @@ def sales_cube(t: Store) -> DataFrame:
     ``by_year``, ``by_country`` and ``by_genre`` tell which attributes a row is
     split by, and so a total from a missing value.  An invoice has one year,
     country and buyer but many genres, so levels with and without genre are
-    built from two tables of one row per buyer each.  Orders then add up, and
-    only buyers are counted as distinct, over far fewer rows than there are lines.
+    built from two tables of one row per buyer each.  Orders then add up.
+    Many lines are dealt by invoice and then by buyer: each buyer is in one
+    task, so counting them as distinct needs no further shuffle.
     Columns: by_year, by_country, by_genre, sale_year, billing_country,
     genre_id, revenue, units, orders, buyers.
     """
+    tasks = invoice_tasks(t.invoice_line)
     header = t.invoice.select("invoice_id", "customer_id", F.year("invoice_date").alias("sale_year"), "billing_country")
+    # A track listed twice counts twice.
+    genres = t.track.groupBy("track_id", "genre_id").agg(F.count(F.lit(1)).alias("listed"))
+    if tasks is not None:  # hash tables: the many sales of a best seller stream past them and are never sorted
+        header, genres = header.hint("shuffle_hash"), genres.hint("shuffle_hash")
+    sold = dealt(t.invoice_line.join(genres, "track_id", "left"), tasks, "invoice_id")
+    listed = F.coalesce("listed", F.lit(1))
+    of_invoice = dealt(
+        distinct_lines(t.with_tables(invoice_line=sold)).groupBy("invoice_id", "genre_id")
+        .agg(F.sum(line_amount() * listed).alias("revenue"), F.sum(F.col("quantity") * listed).alias("units"))
+        .join(header, "invoice_id"), tasks, "customer_id")
     sums = [F.sum("revenue").alias("revenue"), F.sum("units").alias("units")]
-    of_invoice = (distinct_lines(t).join(t.track.select("track_id", "genre_id"), "track_id", "left")
-                  .groupBy("invoice_id", "genre_id").agg(F.sum(line_amount()).alias("revenue"), F.sum("quantity").alias("units"))
-                  .join(header, "invoice_id"))
     buyer = ["sale_year", "billing_country", "customer_id"]
     orders = F.count(F.lit(1)).alias("orders")
     with_genre = of_invoice.groupBy(*buyer, "genre_id").agg(*sums, orders)
     without = of_invoice.groupBy(*buyer, "invoice_id").agg(*sums).groupBy(*buyer).agg(*sums, orders)
-    year, country, genre = F.col("sale_year"), F.col("billing_country"), F.col("genre_id")
-    split = lambda c: (F.grouping(c) == 0)
-    totals = [F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.sum("orders").alias("orders"),
-              F.count_distinct("customer_id").alias("buyers")]
-    genres = with_genre.groupingSets([[year, country, genre], [year, genre], [country, genre], [genre]], year, country, genre).agg(
-        split("sale_year").alias("by_year"), split("billing_country").alias("by_country"), F.lit(True).alias("by_genre"), *totals)
-    others = without.cube("sale_year", "billing_country").agg(
-        split("sale_year").alias("by_year"), split("billing_country").alias("by_country"), F.lit(False).alias("by_genre"), *totals)
-    return genres.unionByName(others.where("orders > 0").withColumn("genre_id", F.lit(None).cast("bigint"))).select(
+    levels = F.array(*[F.struct(F.lit(y).alias("by_year"), F.lit(c).alias("by_country")) for y in (True, False) for c in (True, False)])
+
+    def subtotals(per_buyer: DataFrame, by_genre: bool, genre: Column) -> DataFrame:
+        rows = per_buyer.withColumn("level", F.explode(levels)).select(
+            "level.by_year", "level.by_country", F.lit(by_genre).alias("by_genre"),
+            F.when(F.col("level.by_year"), F.col("sale_year")).alias("sale_year"),
+            F.when(F.col("level.by_country"), F.col("billing_country")).alias("billing_country"),
+            genre.alias("genre_id"), "customer_id", "revenue", "units", "orders")
+        keys = ["by_year", "by_country", "by_genre", "sale_year", "billing_country", "genre_id"]
+        totals = [*sums, F.sum("orders").alias("orders")]
+        return rows.groupBy(*keys, "customer_id").agg(*totals).groupBy(*keys).agg(*totals, F.count("customer_id").alias("buyers"))
+
+    return subtotals(with_genre, True, F.col("genre_id")).unionByName(subtotals(without, False, F.lit(None).cast("bigint"))).select(
         "by_year", "by_country", "by_genre", "sale_year", "billing_country", "genre_id",
         money(F.coalesce("revenue", F.lit(0))).alias("revenue"), F.coalesce("units", F.lit(0)).alias("units"), "orders", "buyers")
