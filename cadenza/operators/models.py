@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import line_amount, money, months_before
-from cadenza.plans.facts import distinct_lines
+from cadenza.plans.facts import dealt, distinct_lines, invoice_tasks
 from cadenza.plans.ranking import spread_row_number
 from cadenza.plans.workspace import cut_lineage
 from cadenza.sources.tables import Store
@@ -32,6 +32,8 @@ HOLDOUT_MODULUS = 5
 
 #: Ranks per block when a buyer's candidate ranks are expanded (track_recommendations).
 RANK_BLOCK = 16
+#: Candidates to rank for each line, roughly; they are dealt to so many times the tasks of the lines.
+CANDIDATES_PER_LINE = 3
 #: Copies of a genre's popular tracks that its buyers are dealt to.
 GENRE_SPREAD = 32
 
@@ -259,13 +261,13 @@ def track_recommendations(t: Store, k: int = 10) -> DataFrame:
     genres = t.track.where(F.col("genre_id").isNotNull()).select("track_id", "genre_id")
     # Bought (buyer, genre, track) feeds popularity, preferences and the exclusion of
     # bought tracks; it is written once to the checkpoint folder instead of being
-    # recomputed from the line table three times.
+    # recomputed from the line table three times.  Repeated lines need no step of
+    # their own: a buyer's track counts once.
+    tasks = invoice_tasks(t.invoice_line)
+    sold = dealt(t.invoice_line.select("invoice_id", "track_id"), tasks, "invoice_id").join(
+        t.invoice.select("invoice_id", "customer_id"), "invoice_id")
     bought = cut_lineage(
-        distinct_lines(t)
-        .join(t.invoice.select("invoice_id", "customer_id"), "invoice_id")
-        .select("customer_id", "track_id")
-        .distinct()
-        .join(genres, "track_id")
+        dealt(sold.select("customer_id", "track_id"), tasks, "customer_id").distinct().join(genres, "track_id")
     )
     popularity = bought.groupBy("genre_id", "track_id").agg(F.count(F.lit(1)).alias("buyers"))
     # A genre can hold a large share of the catalogue: number its tracks with a
@@ -285,16 +287,20 @@ def track_recommendations(t: Store, k: int = 10) -> DataFrame:
         F.pmod(F.hash("customer_id"), F.lit(GENRE_SPREAD)).alias("copy"),
         F.explode(F.sequence(F.lit(0), F.floor((F.col("b") + F.lit(k) - 1) / RANK_BLOCK))).alias("rank_block"),
     )
+    key = ["customer_id", "genre_id", "track_id"]
     candidates = (
         wanted.join(popular, ["genre_id", "rank_block", "copy"])
         .where(F.col("genre_rank") <= F.col("b") + F.lit(k))
-        .join(bought.select("customer_id", "track_id"), ["customer_id", "track_id"], "left_anti")
-        .withColumn("score", F.col("weight") * F.col("buyers"))
+        .select(*key, (F.col("weight") * F.col("buyers")).alias("score"), F.lit(False).alias("has"))
     )
+    # Candidates meet the buyer's own tracks in the task that then ranks them, so they are shuffled once.
+    both = candidates.unionByName(bought.select(*key, F.lit(None).cast("double").alias("score"), F.lit(True).alias("has")))
+    both = both.repartition("customer_id") if tasks is None else dealt(both, tasks * CANDIDATES_PER_LINE, "customer_id")
+    unbought = both.groupBy(*key).agg(F.max("score").alias("score"), F.max("has").alias("has")).where(~F.col("has"))
     w = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("track_id"))
     names = t.track.select("track_id", F.col("name").alias("track_name"))
     return (
-        candidates.withColumn("rank", F.row_number().over(w))
+        unbought.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .join(names, "track_id")
         .select("customer_id", F.col("rank").cast("int"), "track_id", "track_name", "score")
