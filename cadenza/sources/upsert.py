@@ -88,24 +88,21 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: str, target_roo
 def _stage(spark: SparkSession, batch: DataFrame, table: str, stage: str, ids_per_block: int) -> None:
     """Write the blocks that the batch touches, with the batch merged in."""
     cols = [f.name for f in SCHEMAS["invoice_line"].fields]
-    incoming = (
-        batch.select(*cols)
-        .dropDuplicates([KEY])
-        .withColumn(BLOCK, F.floor(F.col(KEY) / F.lit(ids_per_block)).cast("bigint"))
-    )
+    incoming = batch.select(*cols).withColumn(BLOCK, F.floor(F.col(KEY) / F.lit(ids_per_block)).cast("bigint"))
     current = _read_or_none(spark, table)
-    merged = incoming
+    low, high = incoming.agg(F.min(BLOCK), F.max(BLOCK)).first()
+    merged = incoming.dropDuplicates([KEY])
     if current is not None:
-        low, high = incoming.agg(F.min(BLOCK), F.max(BLOCK)).first()
-        touched = incoming.select(BLOCK).distinct()
+        # The range lets the scan skip the folders of all other blocks.
+        near = current.where(F.col(BLOCK).between(low, high))
+        # Only lines of blocks that are there already can replace any.
+        replacing = incoming.join(near.select(BLOCK).distinct(), BLOCK, "left_semi")
         kept = (
-            # The range lets the scan skip the folders of all other blocks.
-            current.where(F.col(BLOCK).between(low, high))
-            .join(touched, BLOCK, "left_semi")
-            .join(incoming.select(KEY), KEY, "left_anti")
+            near.join(incoming.select(BLOCK).distinct(), BLOCK, "left_semi")
+            .join(replacing.select(KEY), KEY, "left_anti")
             .select(*cols, BLOCK)
         )
-        merged = kept.unionByName(incoming)
+        merged = kept.unionByName(merged)
     merged.repartition(BLOCK).write.mode("overwrite").partitionBy(BLOCK).parquet(stage)
 
 
